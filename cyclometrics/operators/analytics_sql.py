@@ -27,8 +27,8 @@ _EXPECTED = "[" + ", ".join(f"'{h}'" for h in CSV_HEADER) + "]"
 
 CHECK_FILE_HEADERS_SQL = f"""SELECT path, file_name,
   CASE WHEN header_line IS NULL THEN 'missing'
-       WHEN list_transform(string_split(header_line, ','), x -> trim(x)) = {_EXPECTED} THEN 'ok'
-       WHEN list_sort(list_transform(string_split(header_line, ','), x -> trim(x))) = list_sort({_EXPECTED}) THEN 'reordered'
+       WHEN list_transform(string_split(header_line, ','), lambda x: trim(x)) = {_EXPECTED} THEN 'ok'
+       WHEN list_sort(list_transform(string_split(header_line, ','), lambda x: trim(x))) = list_sort({_EXPECTED}) THEN 'reordered'
        ELSE 'mismatch' END AS status
 FROM trip_files WHERE regexp_matches(file_name, '^[0-9]{{6}}')"""
 

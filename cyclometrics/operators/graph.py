@@ -28,63 +28,73 @@ def station_edges(clean: DataFrame) -> DataFrame:
 def station_pagerank(
     clean: DataFrame,
     damping: float = DAMPING,
-    tol: float = 1e-10,
-    max_iter: int = 200,
-    checkpoint_every: int = 10,
+    tol: float = 1e-7,
+    max_iter: int = 300,
+    checkpoint_every: int = 20,
+    max_broadcast_nodes: int = 2_000_000,
 ) -> DataFrame:
     """Rows station_id, rank; ranks sum to 1 and solve the damped PageRank equations.
 
-    Iterates until the largest change of any rank is below ``tol`` times
-    the smallest possible rank ``(1 - damping) / N``.
+    Dangling stations (no outgoing trips) spread their rank evenly over all
+    stations. That solution is proportional to the solution of the plain
+    damped system ``x = (1 - d) / N + d * P^T x`` in which dangling rank
+    simply leaks away, so the iterations need no global sum: each one is a
+    join of the current vector with the edges and a grouped sum, and the
+    vector is normalised once at the end. Iterations are planned lazily and
+    materialised by a reliable checkpoint every ``checkpoint_every`` steps,
+    where the largest change over the last step is compared with ``tol``
+    times the smallest possible rank ``(1 - d) / N``.
     """
     spark = clean.sparkSession
     ensure_checkpoint_dir(spark)
     edges = station_edges(clean)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    probs = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).cache()
     nodes = (
         edges.select(F.col("src").alias("station_id"))
         .union(edges.select(F.col("dst").alias("station_id")))
         .distinct()
-        .join(out_w.select(F.col("src").alias("station_id"), F.lit(False).alias("dangling")), "station_id", "left")
-        .select("station_id", F.col("dangling").isNull().alias("dangling"))
-        .cache()
+        .repartition("station_id")
+        .checkpoint(eager=True)
     )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "station_id string, rank double")
     base = (1.0 - damping) / n
-    ranks = nodes.select("station_id", "dangling", F.lit(1.0 / n).alias("rank")).cache()
-    ranks.count()
-    for i in range(1, max_iter + 1):
-        dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-        contrib = (
-            probs.join(ranks.select(F.col("station_id").alias("src"), "rank"), "src")
+    # Edges are laid out by destination, like the rank vector, so the grouped
+    # sum and the join with the node list need no shuffle. The vector itself
+    # (one row per station) is broadcast to the edges when the station count
+    # is within a fixed bound, else joined by a shuffle on the source.
+    probs = (
+        edges.join(out_w, "src")
+        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition("dst")
+        .checkpoint(eager=True)
+    )
+    small = n <= max_broadcast_nodes
+
+    def step(x: DataFrame) -> DataFrame:
+        xs = x.select(F.col("station_id").alias("src"), "x")
+        inflow = (
+            probs.join(F.broadcast(xs) if small else xs, "src")
             .groupBy(F.col("dst").alias("station_id"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+            .agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
         )
-        new = (
-            nodes.join(contrib, "station_id", "left")
-            .select(
-                "station_id",
-                "dangling",
-                (
-                    F.lit(base)
-                    + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))
-                ).alias("rank"),
-            )
+        return nodes.join(inflow, "station_id", "left").select(
+            "station_id", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
         )
-        new = new.checkpoint(eager=True) if i % checkpoint_every == 0 else new.cache()
+
+    x = nodes.withColumn("x", F.lit(base))
+    done = 0
+    while done < max_iter:
+        for _ in range(checkpoint_every - 1):
+            x = step(x)
+        before = x.checkpoint(eager=True)
+        x = step(before).checkpoint(eager=True)
+        done += checkpoint_every
         delta = (
-            new.alias("a")
-            .join(ranks.alias("b"), "station_id")
-            .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank"))))
-            .first()[0]
+            x.alias("a").join(before.alias("b"), "station_id").agg(F.max(F.abs(F.col("a.x") - F.col("b.x")))).first()[0]
         )
-        ranks.unpersist()
-        ranks = new
         if delta is not None and delta < tol * base:
             break
-    probs.unpersist()
-    nodes.unpersist()
-    return ranks.select("station_id", "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("station_id", (F.col("x") / F.lit(total)).alias("rank"))

@@ -67,7 +67,7 @@ def _pipeline() -> Pipeline:
         outputCol="raw_features",
     )
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001)
     return Pipeline(stages=[onehot, assembler, scaler, lr])
 
 

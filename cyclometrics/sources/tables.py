@@ -24,10 +24,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the default parallelism.
+
+    A large input already has many more splits than cores and is returned
+    unchanged (no shuffle). A small file with a single row group would
+    otherwise be cleaned by one task; a round-robin repartition of it is
+    cheap and lets every core work.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def trip_rows(spark: SparkSession, root: str) -> DataFrame:
     """Landed trip lines: source_file, line_no and the fifteen trip fields as text."""
     df = read_table(spark, root, "trip_rows")
-    return df.select("source_file", F.col("line_no").cast("long"), *RAW_FIELDS)
+    return spread(df.select("source_file", F.col("line_no").cast("long"), *RAW_FIELDS))
 
 
 def trip_files(spark: SparkSession, root: str) -> DataFrame:
