@@ -54,6 +54,11 @@ def scratch_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a shared folder that every executor can reach"
+            )
         import tempfile
 
         root = tempfile.mkdtemp(prefix="cyclometrics-")
