@@ -2,16 +2,23 @@
 
 The trip table is reduced once to a weighted edge list (trips per directed
 station pair, self-loops included), so the iterations work on a table the
-size of the station graph, never on the trips. Each iteration is a join of
-the current ranks with the edges and a grouped sum; dangling stations (no
-outgoing trips) spread their rank evenly. Ranks are cached per iteration and
-checkpointed to the shared checkpoint folder every few iterations to keep
-the lineage short.
+size of the station graph, never on the trips.
+
+Each iteration joins the rank vector with the edges (stored once,
+hash-partitioned by source station) by a shuffled hash join on the source,
+and sums the contributions per destination station. Nothing is broadcast,
+so the graph may have any number of stations, and the data moved per
+iteration is bounded by the number of station pairs with trips.
+
+Several iterations run as one job; the vector is then checkpointed to the
+shared checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cyclometrics.sources.storage import ensure_checkpoint_dir
@@ -28,73 +35,86 @@ def station_edges(clean: DataFrame) -> DataFrame:
 def station_pagerank(
     clean: DataFrame,
     damping: float = DAMPING,
-    tol: float = 1e-7,
-    max_iter: int = 300,
-    checkpoint_every: int = 20,
-    max_broadcast_nodes: int = 2_000_000,
+    tol: float = 1e-6,
+    max_iter: int = 1000,
+    steps_per_job: int = 10,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Rows station_id, rank; ranks sum to 1 and solve the damped PageRank equations.
 
     Dangling stations (no outgoing trips) spread their rank evenly over all
     stations. That solution is proportional to the solution of the plain
     damped system ``x = (1 - d) / N + d * P^T x`` in which dangling rank
-    simply leaks away, so the iterations need no global sum: each one is a
-    join of the current vector with the edges and a grouped sum, and the
-    vector is normalised once at the end. Iterations are planned lazily and
-    materialised by a reliable checkpoint every ``checkpoint_every`` steps,
-    where the largest change over the last step is compared with ``tol``
-    times the smallest possible rank ``(1 - d) / N``.
+    simply leaks away, so the iterations need no global sum; the vector is
+    normalised once at the end. A station with no incoming trips keeps the
+    constant ``(1 - d) / N``, so the vector holds only stations with
+    incoming trips. Starting from that constant, every component rises
+    monotonically, so the L1 change of a step is the growth of the total.
+
+    Iteration stops when that change is below ``tol`` times the smallest
+    possible rank ``(1 - d) / N``: the remaining L1 error is then at most
+    ``d / (1 - d) * tol`` of the smallest rank, so with the default every
+    rank is within about 1e-5 relative of the solution.
     """
     spark = clean.sparkSession
     ensure_checkpoint_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = station_edges(clean)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
+    probs = (
+        edges.join(out_w, "src")
+        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(parts, "src")
+        .checkpoint(eager=True)
+    )
     nodes = (
         edges.select(F.col("src").alias("station_id"))
         .union(edges.select(F.col("dst").alias("station_id")))
         .distinct()
-        .repartition("station_id")
         .checkpoint(eager=True)
     )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "station_id string, rank double")
     base = (1.0 - damping) / n
-    # Edges are laid out by destination, like the rank vector, so the grouped
-    # sum and the join with the node list need no shuffle. The vector itself
-    # (one row per station) is broadcast to the edges when the station count
-    # is within a fixed bound, else joined by a shuffle on the source.
-    probs = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .repartition("dst")
-        .checkpoint(eager=True)
-    )
-    small = n <= max_broadcast_nodes
 
     def step(x: DataFrame) -> DataFrame:
-        xs = x.select(F.col("station_id").alias("src"), "x")
-        inflow = (
-            probs.join(F.broadcast(xs) if small else xs, "src")
-            .groupBy(F.col("dst").alias("station_id"))
-            .agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
+        v = x.select(F.col("station_id").alias("src"), F.col("x").alias("x_src"))
+        contrib = probs.join(v.hint("shuffle_hash"), "src", "left").select(
+            F.col("dst").alias("station_id"), (F.coalesce(F.col("x_src"), F.lit(base)) * F.col("p")).alias("c")
         )
-        return nodes.join(inflow, "station_id", "left").select(
-            "station_id", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
+        return (
+            contrib.repartition(parts, "station_id")
+            .groupBy("station_id")
+            .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("x"))
         )
 
-    x = nodes.withColumn("x", F.lit(base))
+    def total(obs: Observation) -> float:
+        m = obs.get
+        return (m.get("s") or 0.0) + (n - (m.get("k") or 0)) * base
+
+    # Several steps are planned into one job (one stage per step), then the
+    # vector is checkpointed, so the plan never grows beyond one block.
+    x = probs.limit(0).select(F.col("src").alias("station_id"), F.lit(base).alias("x"))
     done = 0
     while done < max_iter:
-        for _ in range(checkpoint_every - 1):
+        block = max(2, min(steps_per_job, max_iter - done))
+        marks = []
+        for i in range(block):
             x = step(x)
-        before = x.checkpoint(eager=True)
-        x = step(before).checkpoint(eager=True)
-        done += checkpoint_every
-        delta = (
-            x.alias("a").join(before.alias("b"), "station_id").agg(F.max(F.abs(F.col("a.x") - F.col("b.x")))).first()[0]
-        )
-        if delta is not None and delta < tol * base:
+            if i >= block - 2:
+                obs = Observation(f"pagerank_{uuid.uuid4().hex}")
+                x = x.observe(obs, F.sum("x").alias("s"), F.count(F.lit(1)).alias("k"))
+                marks.append(obs)
+        cached = x.cache()
+        cached.count()
+        x = cached.checkpoint(eager=True)
+        cached.unpersist()
+        done += block
+        if abs(total(marks[1]) - total(marks[0])) < tol * base:
             break
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select("station_id", (F.col("x") / F.lit(total)).alias("rank"))
+    ranked = nodes.join(x, "station_id", "left").select(
+        "station_id", F.coalesce(F.col("x"), F.lit(base)).alias("x")
+    )
+    norm = ranked.agg(F.sum("x")).first()[0]
+    return ranked.select("station_id", (F.col("x") / F.lit(norm)).alias("rank"))
