@@ -53,6 +53,19 @@ def round2(c: Column | str) -> Column:
     )
 
 
+def with_round2(df, columns: dict[str, Column]):
+    """Add ``round2`` of each expression as a column, computing each expression once.
+
+    ``round2`` repeats its argument several times; the arguments are first
+    added as their own columns so the plan evaluates (and compiles) each of
+    them once, and Catalyst keeps that projection since its columns are
+    referenced more than once.
+    """
+    tmp = {f"__r2_{name}": expr for name, expr in columns.items()}
+    staged = df.withColumns(tmp)
+    return staged.withColumns({name: round2(F.col(t)) for name, t in zip(columns, tmp)}).drop(*tmp)
+
+
 def percentage(part: Column, total: Column) -> Column:
     """``round2(part / total * 100)``; null when total is 0, in that order of operations."""
     return round2(F.try_divide(part.cast("double"), total.cast("double")) * F.lit(100.0))
@@ -102,25 +115,39 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(EARTH_RADIUS_KM) * c
 
 
-def trip_distance(
+def trip_km(
     start_lat: Column | str,
     start_lon: Column | str,
     end_lat: Column | str,
     end_lon: Column | str,
 ) -> Column:
-    """Rounded trip distance as a 32-bit float, from coordinate texts.
-
-    A coordinate that does not parse, or a result that is not a real number,
-    gives 0.0; coordinates are not range-checked.
-    """
+    """Unrounded km from coordinate texts; null when a coordinate does not parse or the result is NaN."""
     km = haversine_km(
         parse_coordinate(start_lat),
         parse_coordinate(start_lon),
         parse_coordinate(end_lat),
         parse_coordinate(end_lon),
     )
-    rounded = round2(F.nanvl(km, F.lit(None).cast("double")))
-    return F.coalesce(rounded, F.lit(0.0)).cast("float")
+    return F.nanvl(km, F.lit(None).cast("double"))
+
+
+def stored_distance(km: Column | str) -> Column:
+    """Rounded km as a 32-bit float; 0.0 when there is no distance."""
+    return F.coalesce(round2(_c(km)), F.lit(0.0)).cast("float")
+
+
+def trip_distance(
+    start_lat: Column | str,
+    start_lon: Column | str,
+    end_lat: Column | str,
+    end_lon: Column | str,
+) -> Column:
+    """Rounded trip distance as a 32-bit float, from coordinate texts.
+
+    A coordinate that does not parse, or a result that is not a real number,
+    gives 0.0; coordinates are not range-checked.
+    """
+    return stored_distance(trip_km(start_lat, start_lon, end_lat, end_lon))
 
 
 def parse_wall_clock(c: Column | str) -> Column:

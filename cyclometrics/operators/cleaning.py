@@ -96,15 +96,17 @@ def enrich(df: DataFrame, as_of_year: int | None = None) -> DataFrame:
     cols = {
         "trip_duration": X.parse_int_text("trip_duration"),
         "gender": X.parse_int_text("gender"),
-        "station_distance": X.trip_distance(*COORDINATE_FIELDS),
+        "__km": X.trip_km(*COORDINATE_FIELDS),
         "generation": X.rider_generation("birth_year"),
         "age": X.rider_age("birth_year", year),
         "start_slot": start_slot,
         "end_slot": end_slot,
     }
+    # The distance is computed once as its own column, then rounded.
     out = df.withColumns(cols)
     flags = {f"timeslot_{k}": X.slot_flag(F.col("start_slot"), F.col("end_slot"), k) for k in range(4)}
-    return out.withColumns(flags)
+    flags["station_distance"] = X.stored_distance("__km")
+    return out.withColumns(flags).drop("__km")
 
 
 def project_clean(df: DataFrame) -> DataFrame:

@@ -59,32 +59,50 @@ def scalar_kpis(clean: DataFrame, months: DataFrame) -> DataFrame:
     """Every month of ``months`` with its 16 numeric KPIs (defaults for empty months)."""
     agg = scalar_aggregates(clean)
     joined = months.select("year_month").join(agg, "year_month", "left")
-    trips = F.coalesce(F.col("trips"), F.lit(0))
-    cols = [
-        F.col("year_month"),
-        trips.cast("long").alias("trips"),
-        _avg_duration_minutes(F.col("mean_duration_s")).alias("avg_trip_duration"),
-        _avg_distance(F.col("mean_distance_km")).alias("avg_trip_distance"),
-    ]
+    trips = F.coalesce(F.col("trips"), F.lit(0)).cast("double")
+    hundred = F.lit(100.0)
+    # Unrounded values first; each is rounded once below.
+    raw = {
+        "avg_trip_duration": F.col("mean_duration_s") / F.lit(60.0),
+        "avg_trip_distance": F.col("mean_distance_km"),
+    }
     # Gender shares leave unknown codes out of the denominator and stay null without data.
-    cols += [X.percentage(F.col(f"n_{c}"), F.col("gender_known")).alias(c) for c, _ in GENDER_COLUMNS]
-    cols += [
-        F.coalesce(X.percentage(F.col(f"n_{c}"), trips), F.lit(0.0)).alias(c) for c, _ in GENERATION_COLUMNS
-    ]
-    cols += [F.coalesce(X.percentage(F.col(f"n_{c}"), trips), F.lit(0.0)).alias(c) for c in SLOT_COLUMNS]
-    return joined.select(*cols)
+    raw.update(
+        {c: F.try_divide(F.col(f"n_{c}").cast("double"), F.col("gender_known").cast("double")) * hundred for c, _ in GENDER_COLUMNS}
+    )
+    raw.update({c: F.try_divide(F.col(f"n_{c}").cast("double"), trips) * hundred for c, _ in GENERATION_COLUMNS})
+    raw.update({c: F.try_divide(F.col(f"n_{c}").cast("double"), trips) * hundred for c in SLOT_COLUMNS})
+    rounded = X.with_round2(joined.select("year_month", "trips", *[e.alias(f"v_{k}") for k, e in raw.items()]), {k: F.col(f"v_{k}") for k in raw})
+    gender = {c for c, _ in GENDER_COLUMNS}
+    cols = [F.col("year_month"), F.coalesce(F.col("trips"), F.lit(0)).cast("long").alias("trips")]
+    cols += [(F.col(k) if k in gender else F.coalesce(F.col(k), F.lit(0.0))).alias(k) for k in raw]
+    return rounded.select(*cols)
 
 
 def ranking_columns(clean: DataFrame, top_n: int = TOP_N) -> DataFrame:
-    """The 60 ranking columns per month (value and count for ranks 1..top_n of three lists)."""
+    """The 60 ranking columns per month (value and count for ranks 1..top_n of three lists).
+
+    The ranked rows of a month (at most 3 x top_n) are gathered into one
+    map keyed by list and rank, and the columns are read from it.
+    """
     ranked = top_lists(clean, top_n)
-    aggs = []
+    entries = ranked.groupBy("year_month").agg(
+        F.map_from_entries(
+            F.collect_list(
+                F.struct(
+                    F.concat_ws("#", F.col("list"), F.col("rank").cast("string")),
+                    F.struct(F.col("value").alias("value"), F.col("count").alias("count")),
+                )
+            )
+        ).alias("ranks")
+    )
+    cols = [F.col("year_month")]
     for name, _ in RANKED_LISTS:
         for r in range(1, top_n + 1):
-            hit = (F.col("list") == F.lit(name)) & (F.col("rank") == F.lit(r))
-            aggs.append(F.max(F.when(hit, F.col("value"))).alias(f"{name}_{r}_value"))
-            aggs.append(F.max(F.when(hit, F.col("count"))).alias(f"{name}_{r}_count"))
-    return ranked.groupBy("year_month").agg(*aggs)
+            hit = F.element_at(F.col("ranks"), F.lit(f"{name}#{r}"))
+            cols.append(hit.getField("value").alias(f"{name}_{r}_value"))
+            cols.append(hit.getField("count").alias(f"{name}_{r}_count"))
+    return entries.select(*cols)
 
 
 def monthly_kpis(clean: DataFrame, months: DataFrame) -> DataFrame:
@@ -135,8 +153,15 @@ def numeric_kpis_long(kpis: DataFrame) -> DataFrame:
 
 def trips_and_averages(clean: DataFrame) -> DataFrame:
     """Per month with clean trips: trip count and the two rounded averages."""
-    return clean.groupBy("year_month").agg(
+    agg = clean.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("trips"),
-        _avg_duration_minutes(F.avg("trip_duration")).alias("avg_trip_duration"),
-        _avg_distance(F.avg(F.col("station_distance").cast("double"))).alias("avg_trip_distance"),
+        (F.avg("trip_duration") / F.lit(60.0)).alias("m"),
+        F.avg(F.col("station_distance").cast("double")).alias("d"),
+    )
+    rounded = X.with_round2(agg, {"avg_trip_duration": F.col("m"), "avg_trip_distance": F.col("d")})
+    return rounded.select(
+        "year_month",
+        "trips",
+        F.coalesce("avg_trip_duration", F.lit(0.0)).alias("avg_trip_duration"),
+        F.coalesce("avg_trip_distance", F.lit(0.0)).alias("avg_trip_distance"),
     )

@@ -1,18 +1,16 @@
 """Models over clean trips: who rides (subscriber or casual customer) and next month's demand.
 
 Both run as Spark jobs over the whole clean table. The classifier is a
-Spark ML pipeline (feature assembly and logistic regression, trained with
-distributed gradient steps); the forecast is a per-station least-squares
+logistic regression trained with Spark ML's distributed optimiser and
+applied as a native expression; the forecast is a per-station least-squares
 trend computed with grouped aggregates, so neither pulls trips to the
 driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,53 +20,44 @@ SUBSCRIBER = "Subscriber"
 CUSTOMER = "Customer"
 
 
-def user_type_features(lines: DataFrame) -> DataFrame:
-    """Numeric features of each clean line for the user-type classifier."""
+# One-hot levels of the categorical features; anything else falls in "other".
+GENERATION_LEVELS = [-1, 0, 1, 2, 3, 4, 5]
+GENDER_LEVELS = [0, 1, 2]
+HOURS = list(range(24))
+
+
+def user_type_features(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Numeric features of each clean line for the user-type classifier, and their names.
+
+    Categorical inputs (generation, gender, start hour) are one-hot columns
+    built with native expressions.
+    """
     start = X.parse_wall_clock("start_time")
-    return lines.select(
+    numeric = {
+        "log_duration": F.log1p(F.col("trip_duration").cast("double")),
+        "log_distance": F.log1p(F.least(F.col("station_distance").cast("double"), F.lit(100.0))),
+        "round_trip": (F.col("start_station_id") == F.col("end_station_id")).cast("double"),
+        "weekend": F.when(F.dayofweek(start).isin(1, 7), F.lit(1.0)).otherwise(F.lit(0.0)),
+    }
+    numeric.update({f"slot{k}": F.col(f"timeslot_{k}").cast("double") for k in range(4)})
+    onehot = {}
+    for g in GENERATION_LEVELS:
+        onehot[f"gen_{g}".replace("-", "m")] = (F.col("generation") == F.lit(g)).cast("double")
+    for g in GENDER_LEVELS:
+        onehot[f"gender_{g}"] = F.coalesce((F.col("gender") == F.lit(g)).cast("double"), F.lit(0.0))
+    onehot["gender_other"] = F.when(F.col("gender").isin(*GENDER_LEVELS), F.lit(0.0)).otherwise(F.lit(1.0))
+    hour = F.hour(start)
+    for h in HOURS:
+        onehot[f"hour_{h}"] = (hour == F.lit(h)).cast("double")
+    cols = {**numeric, **onehot}
+    feats = lines.select(
         "source_file",
         "line_no",
         "year_month",
         "user_type",
-        F.log1p(F.col("trip_duration").cast("double")).alias("log_duration"),
-        F.log1p(F.least(F.col("station_distance").cast("double"), F.lit(100.0))).alias("log_distance"),
-        (F.col("start_station_id") == F.col("end_station_id")).cast("double").alias("round_trip"),
-        F.when(F.col("generation") < 0, F.lit(6)).otherwise(F.col("generation")).cast("double").alias("gen_code"),
-        F.coalesce(F.col("gender"), F.lit(3)).cast("double").alias("gender_code"),
-        F.when(F.dayofweek(start).isin(1, 7), F.lit(1.0)).otherwise(F.lit(0.0)).alias("weekend"),
-        F.hour(start).cast("double").alias("start_hour"),
-        F.col("timeslot_0").cast("double").alias("slot0"),
-        F.col("timeslot_1").cast("double").alias("slot1"),
-        F.col("timeslot_2").cast("double").alias("slot2"),
-        F.col("timeslot_3").cast("double").alias("slot3"),
+        *[c.alias(name) for name, c in cols.items()],
     )
-
-
-def _pipeline() -> Pipeline:
-    onehot = OneHotEncoder(
-        inputCols=["gen_code", "gender_code", "start_hour"],
-        outputCols=["gen_vec", "gender_vec", "hour_vec"],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=[
-            "log_duration",
-            "log_distance",
-            "round_trip",
-            "weekend",
-            "slot0",
-            "slot1",
-            "slot2",
-            "slot3",
-            "gen_vec",
-            "gender_vec",
-            "hour_vec",
-        ],
-        outputCol="raw_features",
-    )
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001)
-    return Pipeline(stages=[onehot, assembler, scaler, lr])
+    return feats, list(cols)
 
 
 def is_holdout(seed_cols: list[str], fraction: float = 0.2) -> F.Column:
@@ -77,28 +66,41 @@ def is_holdout(seed_cols: list[str], fraction: float = 0.2) -> F.Column:
     return h < F.lit(int(fraction * 1000))
 
 
-def predict_user_type(lines: DataFrame, holdout_fraction: float = 0.2):
+def logistic_margin(names: list[str], coefficients: list[float], intercept: float) -> F.Column:
+    """``intercept + sum(coefficient * feature)`` as one native expression."""
+    expr = F.lit(float(intercept))
+    for name, w in zip(names, coefficients):
+        if w != 0.0:
+            expr = expr + F.lit(float(w)) * F.col(name)
+    return expr
+
+
+def predict_user_type(lines: DataFrame, holdout_fraction: float = 0.2, max_iter: int = 25, reg: float = 0.001):
     """Train on labelled lines outside the hold-out; score every clean line.
 
+    Training is Spark ML's distributed logistic regression (it standardises
+    features internally and reports coefficients on the original scale).
+    Scoring applies the fitted coefficients as a native expression, so it
+    runs inside whole-stage code generation.
+
     Returns (scores, model): scores has source_file, line_no, year_month,
     user_type, predicted_user_type, customer_probability and holdout.
     """
-    feats = user_type_features(lines).withColumn("holdout", is_holdout(["source_file", "line_no"], holdout_fraction))
+    feats, names = user_type_features(lines)
+    feats = feats.withColumn("holdout", is_holdout(["source_file", "line_no"], holdout_fraction))
     labelled = feats.where(F.col("user_type").isin(SUBSCRIBER, CUSTOMER)).withColumn(
         "label", (F.col("user_type") == F.lit(CUSTOMER)).cast("double")
     )
-    train = labelled.where(~F.col("holdout"))
-    model = _pipeline().fit(train)
-    scored = model.transform(feats)
-    prob = vector_to_array("probability")[1]
-    scores = scored.select(
+    train = VectorAssembler(inputCols=names, outputCol="features").transform(labelled.where(~F.col("holdout")))
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg).fit(train)
+    margin = logistic_margin(names, model.coefficients.toArray().tolist(), model.intercept)
+    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    scores = feats.select(
         "source_file",
         "line_no",
         "year_month",
         "user_type",
-        F.when(F.col("prediction") == F.lit(1.0), F.lit(CUSTOMER)).otherwise(F.lit(SUBSCRIBER)).alias(
-            "predicted_user_type"
-        ),
+        F.when(prob > F.lit(0.5), F.lit(CUSTOMER)).otherwise(F.lit(SUBSCRIBER)).alias("predicted_user_type"),
         prob.alias("customer_probability"),
         "holdout",
     )
