@@ -193,8 +193,16 @@ def read_monthly_kpis(spark: SparkSession, root: str, months: Iterable[str] | No
     return df.select("month_key", *[f.name for f in KPI_SCHEMA.fields])
 
 
-# CSV layout of the exported report: RFC 4180 quoting, header line, null as an empty field.
-REPORT_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# CSV layout of the exported report: RFC 4180 quoting, header line, null as an empty field,
+# text kept verbatim (Spark's CSV writer would otherwise trim blanks around values).
+REPORT_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_kpi_report(kpis: DataFrame, root: str, months: Iterable[str] | None = None) -> list[str]:

@@ -100,7 +100,7 @@ def test_rerun_month_replaces_only_that_month(spark, tmp_path):
 
 def test_csv_report_has_header_and_quotes(spark, tmp_path):
     wh = str(tmp_path)
-    lines = trip_lines(spark, [{"start_station_name": 'Cedar, "North"'}])
+    lines = trip_lines(spark, [{"start_station_name": 'Cedar, "North"'}, {"start_station_name": " Dune  ", "end_station_name": "Elm "}])
     listing = spark.createDataFrame(
         [("landing/201601/201601-trips.csv", "201601-trips.csv", 100, None, None)],
         "path string, file_name string, size_bytes long, modified_at timestamp_ntz, header_line string",
@@ -113,4 +113,6 @@ def test_csv_report_has_header_and_quotes(spark, tmp_path):
     assert header[0] == "year_month" and header[-1] == "time_slots_3" and len(header) == 77
     assert '"Cedar, ""North"""' in text
     back = S.read_kpi_report(spark, wh).first()
-    assert back["top_start_stations_1_value"] == 'Cedar, "North"' and back["top_start_stations_2_value"] is None
+    starts = {back["top_start_stations_1_value"], back["top_start_stations_2_value"]}
+    assert starts == {'Cedar, "North"', " Dune  "} and back["top_start_stations_3_value"] is None
+    assert back["top_end_stations_2_value"] == "Elm "
