@@ -119,7 +119,9 @@ def project_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, root: str) -> DataFrame:
-    return C.rejected_trips(TB.trip_rows(spark, root))
+    """Run the cleaning job, which stores rejected lines beside the clean table, and read them back."""
+    wh, _ = _cleaned_warehouse(spark, root)
+    return S.read_rejected(spark, wh).select("source_file", "line_no", "year_month", "reason")
 
 
 # ---------------------------------------------------------------- landing folder
@@ -172,8 +174,15 @@ def monthly_kpis_wide(spark: SparkSession, root: str, as_of_year: int | None = N
 
 
 def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """KPI rows of every discovered month in long form (year_month, kpi, text_value, number)."""
-    return K.kpis_long(monthly_kpis_wide(spark, root))
+    """Store the KPI row of every discovered month and read it back in long form.
+
+    The rows are computed from the landed lines in one plan, written to the
+    KPI table partitioned by month_key (replacing only those months), and
+    returned as (year_month, kpi, text_value, number).
+    """
+    wh = S.new_work_dir(spark, "warehouse")
+    S.write_monthly_kpis(monthly_kpis_wide(spark, root), wh, all_months(spark, root))
+    return K.kpis_long(S.read_monthly_kpis(spark, wh))
 
 
 def _scalar(spark: SparkSession, root: str, *cols: str) -> DataFrame:
