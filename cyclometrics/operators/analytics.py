@@ -43,6 +43,37 @@ def station_balance(clean: DataFrame) -> DataFrame:
     return agg.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
 
 
+def station_hourly_profile(lines: DataFrame) -> DataFrame:
+    """Departures and arrivals per month, station id and hour of the day (wall clock).
+
+    A trip departs in the hour of its start time and arrives in the hour of
+    its end time. Rows exist for (month, station, hour) with at least one
+    departure or arrival. ``lines`` are clean lines with their raw times.
+    """
+    moves = lines.select(
+        "year_month",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("start_station_id").alias("station_id"),
+                    F.hour(X.parse_wall_clock("start_time")).alias("hour"),
+                    F.lit(1).alias("dep"),
+                    F.lit(0).alias("arr"),
+                ),
+                F.struct(
+                    F.col("end_station_id").alias("station_id"),
+                    F.hour(X.parse_wall_clock("end_time")).alias("hour"),
+                    F.lit(0).alias("dep"),
+                    F.lit(1).alias("arr"),
+                ),
+            )
+        ),
+    )
+    return moves.groupBy("year_month", "station_id", "hour").agg(
+        F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals")
+    )
+
+
 def bike_usage(clean: DataFrame) -> DataFrame:
     """Trips, ride minutes and distance per month and bike, for maintenance planning."""
     return clean.groupBy("year_month", "bike_id").agg(

@@ -79,6 +79,14 @@ STATION_BALANCE_SQL = f"""WITH {CLEAN_LINES_CTE}, uses AS (
 SELECT year_month, station_id, sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) - sum(dep) AS net_flow
 FROM uses GROUP BY 1, 2"""
 
+STATION_HOURLY_PROFILE_SQL = f"""WITH {CLEAN_LINES_CTE}, moves AS (
+  SELECT year_month, start_station_id AS station_id, hour(CAST(start_time AS TIMESTAMP)) AS hour, 1 AS dep, 0 AS arr
+  FROM clean_lines
+  UNION ALL SELECT year_month, end_station_id, hour(CAST(end_time AS TIMESTAMP)), 0, 1 FROM clean_lines
+)
+SELECT year_month, station_id, CAST(hour AS INTEGER) AS hour, sum(dep) AS departures, sum(arr) AS arrivals
+FROM moves GROUP BY 1, 2, 3"""
+
 BIKE_USAGE_SQL = f"""WITH {CLEAN_LINES_CTE}
 SELECT year_month, bike_id, count(*) AS trips, CAST(sum(trip_duration) AS DOUBLE) / 60.0 AS ride_minutes,
   sum(CAST(station_distance AS DOUBLE)) AS distance_km

@@ -282,6 +282,10 @@ def station_balance(spark: SparkSession, root: str) -> DataFrame:
     return A.station_balance(clean_table(spark, root))
 
 
+def station_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    return A.station_hourly_profile(clean_lines(spark, root))
+
+
 def bike_usage(spark: SparkSession, root: str) -> DataFrame:
     return A.bike_usage(clean_table(spark, root))
 

@@ -73,6 +73,7 @@ CASES = {
     "top_routes": (run.top_routes, AS.TOP_ROUTES_SQL),
     "station_balance": (run.station_balance, AS.STATION_BALANCE_SQL),
     "bike_usage": (run.bike_usage, AS.BIKE_USAGE_SQL),
+    "station_hourly_profile": (run.station_hourly_profile, AS.STATION_HOURLY_PROFILE_SQL),
     "bike_relocations": (run.bike_relocations, AS.BIKE_RELOCATIONS_SQL),
     "approx_top_start_stations": (run.approx_top_start_stations, AS.APPROX_TOP_START_STATIONS_SQL),
 }
