@@ -6,11 +6,12 @@ task:
 
 1. identical copies of a line are collapsed first (with a copy count), so a
    line repeated many times is pre-aggregated in every task;
-2. trips are windowed per (bike, start day), a group bounded by how many
-   rides one bike can make in a day;
-3. the first trip of each (bike, day) takes its predecessor from the last
-   trip of the bike's previous active day, found on the per-day summary
-   table, which has one row per bike and day.
+2. trips are windowed per (bike, start hour), so even a bike id shared by
+   a large share of all trips (a placeholder id) spreads over one task
+   group per hour of data;
+3. the first trip of each (bike, hour) takes its predecessor from the last
+   trip of the bike's previous active hour, found on the per-hour summary
+   table, which has one row per bike and active hour.
 
 A line repeated k times yields k consecutive identical trips: the first is
 compared with the previous distinct trip, and each further copy follows a
@@ -45,30 +46,30 @@ def bike_relocations(lines: DataFrame) -> DataFrame:
     )
     cols = trips.columns
     distinct = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    distinct = distinct.withColumn("day", F.to_date("start_ts"))
+    distinct = distinct.withColumn("bucket", F.date_trunc("hour", "start_ts"))
 
-    in_day = Window.partitionBy("bike_id", "day").orderBy(*_ORDER)
+    in_bucket = Window.partitionBy("bike_id", "bucket").orderBy(*_ORDER)
     with_prev = distinct.select(
         "*",
-        F.lag("end_station_id").over(in_day).alias("prev_station"),
-        F.lag("end_ts").over(in_day).alias("prev_end"),
+        F.lag("end_station_id").over(in_bucket).alias("prev_station"),
+        F.lag("end_ts").over(in_bucket).alias("prev_end"),
     )
 
-    last_of_day = distinct.groupBy("bike_id", "day").agg(
+    last_of_bucket = distinct.groupBy("bike_id", "bucket").agg(
         F.max_by(F.struct("end_station_id", "end_ts"), F.struct(*_ORDER)).alias("last")
     )
-    by_day = Window.partitionBy("bike_id").orderBy("day")
-    prev_day = last_of_day.select(
+    by_bucket = Window.partitionBy("bike_id").orderBy("bucket")
+    prev_bucket = last_of_bucket.select(
         "bike_id",
-        "day",
-        F.lag(F.col("last.end_station_id")).over(by_day).alias("day_prev_station"),
-        F.lag(F.col("last.end_ts")).over(by_day).alias("day_prev_end"),
+        "bucket",
+        F.lag(F.col("last.end_station_id")).over(by_bucket).alias("bucket_prev_station"),
+        F.lag(F.col("last.end_ts")).over(by_bucket).alias("bucket_prev_end"),
     )
 
-    linked = with_prev.join(prev_day, ["bike_id", "day"], "left").select(
+    linked = with_prev.join(prev_bucket, ["bike_id", "bucket"], "left").select(
         "*",
-        F.coalesce(F.col("prev_station"), F.col("day_prev_station")).alias("from_station"),
-        F.when(F.col("prev_station").isNotNull(), F.col("prev_end")).otherwise(F.col("day_prev_end")).alias("from_end"),
+        F.coalesce(F.col("prev_station"), F.col("bucket_prev_station")).alias("from_station"),
+        F.when(F.col("prev_station").isNotNull(), F.col("prev_end")).otherwise(F.col("bucket_prev_end")).alias("from_end"),
     )
     moves = linked.where(
         F.col("from_station").isNotNull() & (F.col("start_station_id") != F.col("from_station"))

@@ -119,8 +119,13 @@ def project_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Run the cleaning job, which stores rejected lines beside the clean table, and read them back."""
-    wh, _ = _cleaned_warehouse(spark, root)
+    """Store every line cleaning drops, with its reason, in the warehouse's rejected table; read it back.
+
+    The cleaning job writes the same table beside the clean table; this job
+    writes only the rejected lines.
+    """
+    wh = S.new_work_dir(spark, "warehouse")
+    S.write_rejected(C.rejected_trips(TB.trip_rows(spark, root)), wh, all_months(spark, root))
     return S.read_rejected(spark, wh).select("source_file", "line_no", "year_month", "reason")
 
 

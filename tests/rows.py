@@ -8,7 +8,7 @@ from cyclometrics.schemas import RAW_FIELDS
 
 RAW_LINE_DDL = "source_file string, line_no long, " + ", ".join(f"{f} string" for f in RAW_FIELDS)
 
-# A complete, valid trip line; tests override single fields.
+# A made-up, complete, valid trip line; tests override single fields.
 BASE_TRIP = {
     "tripduration": "600",
     "starttime": "2016-01-04 08:00:00",

@@ -19,6 +19,7 @@ from tests.rows import trip_lines
 
 
 def _random_lines(spark, n=400, seed=7):
+    """Made-up trips over a few stations, bikes and months, with repeated lines."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
