@@ -29,11 +29,13 @@ from cyclometrics.functions import expressions as X
 _ORDER = ["start_ts", "end_ts", "source_file", "line_no"]
 
 
-def bike_relocations(lines: DataFrame) -> DataFrame:
+def bike_relocations(lines: DataFrame, bucket: str = "hour") -> DataFrame:
     """Rows bike_id, from_station_id, to_station_id, left_at, taken_at for every move.
 
     ``lines`` are clean lines with bike_id, station ids, start_time and
-    end_time texts, source_file and line_no.
+    end_time texts, source_file and line_no. ``bucket`` is the time unit
+    (a ``date_trunc`` unit) of the window groups; the result does not
+    depend on it.
     """
     trips = lines.select(
         "bike_id",
@@ -46,7 +48,7 @@ def bike_relocations(lines: DataFrame) -> DataFrame:
     )
     cols = trips.columns
     distinct = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    distinct = distinct.withColumn("bucket", F.date_trunc("hour", "start_ts"))
+    distinct = distinct.withColumn("bucket", F.date_trunc(bucket, "start_ts"))
 
     in_bucket = Window.partitionBy("bike_id", "bucket").orderBy(*_ORDER)
     with_prev = distinct.select(
