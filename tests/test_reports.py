@@ -208,3 +208,10 @@ def test_user_type_groups_keep_empty_text(lines, trips):
     got = {(r["year_month"], r["user_type"]): r["trips"] for r in A.kpis_by_user_type(C.project_clean(lines)).collect()}
     exp = Counter((t["year_month"], t["user_type"]) for t in trips)
     assert got == dict(exp)
+
+
+def test_bike_relocations_do_not_depend_on_window_bucket(lines):
+    def moves(bucket):
+        return sorted(tuple(r) for r in RL.bike_relocations(lines, bucket).collect())
+
+    assert moves("minute") == moves("hour") == moves("day") == moves("month")
