@@ -26,6 +26,28 @@ def kpis_by_user_type(clean: DataFrame) -> DataFrame:
     )
 
 
+def kpis_by_district(clean: DataFrame, stations: DataFrame) -> DataFrame:
+    """Trips and rounded average duration and distance per month and start-station district.
+
+    Trips are attributed to the district of their start station in the
+    station list (one row per station id); a station that is not listed, or
+    has no district, counts under a null district. The station list is
+    small, so adaptive execution broadcasts it from its measured size.
+    """
+    districts = stations.select(F.col("station_id").alias("start_station_id"), "district")
+    agg = (
+        clean.join(districts, "start_station_id", "left")
+        .groupBy("year_month", "district")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            (F.avg("trip_duration") / F.lit(60.0)).alias("m"),
+            F.avg(F.col("station_distance").cast("double")).alias("d"),
+        )
+    )
+    rounded = X.with_round2(agg, {"avg_trip_duration": F.col("m"), "avg_trip_distance": F.col("d")})
+    return rounded.select("year_month", "district", "trips", "avg_trip_duration", "avg_trip_distance")
+
+
 def station_balance(clean: DataFrame) -> DataFrame:
     """Departures, arrivals and net inflow per month and station id, for rebalancing."""
     moves = clean.select(

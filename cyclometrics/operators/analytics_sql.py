@@ -72,6 +72,14 @@ SELECT year_month, count(*) AS trips,
   {_round2('avg(CAST(station_distance AS DOUBLE))')} AS avg_trip_distance
 FROM clean_trips GROUP BY 1"""
 
+KPIS_BY_DISTRICT_SQL = f"""WITH {CLEAN_LINES_CTE}, joined AS (
+  SELECT c.*, s.district FROM clean_trips c LEFT JOIN stations s ON c.start_station_id = s.station_id
+)
+SELECT year_month, district, count(*) AS trips,
+  {_round2('avg(trip_duration) / 60.0')} AS avg_trip_duration,
+  {_round2('avg(CAST(station_distance AS DOUBLE))')} AS avg_trip_distance
+FROM joined GROUP BY 1, 2"""
+
 STATION_BALANCE_SQL = f"""WITH {CLEAN_LINES_CTE}, uses AS (
   SELECT year_month, start_station_id AS station_id, 1 AS dep, 0 AS arr FROM clean_trips
   UNION ALL SELECT year_month, end_station_id, 0, 1 FROM clean_trips

@@ -70,6 +70,7 @@ CASES = {
     "station_master_check": (run.station_master_check, AS.STATION_MASTER_CHECK_SQL),
     "changed_months": (run.changed_months, AS.CHANGED_MONTHS_SQL),
     "kpis_by_user_type": (run.kpis_by_user_type, AS.KPIS_BY_USER_TYPE_SQL),
+    "kpis_by_district": (run.kpis_by_district, AS.KPIS_BY_DISTRICT_SQL),
     "top_routes": (run.top_routes, AS.TOP_ROUTES_SQL),
     "station_balance": (run.station_balance, AS.STATION_BALANCE_SQL),
     "bike_usage": (run.bike_usage, AS.BIKE_USAGE_SQL),
