@@ -26,6 +26,17 @@ def kpis_by_user_type(clean: DataFrame) -> DataFrame:
     )
 
 
+def rider_generation_trend(clean: DataFrame) -> DataFrame:
+    """Trips and rounded average duration and distance per month and generation code (-1 unknown)."""
+    agg = clean.groupBy("year_month", "generation").agg(
+        F.count(F.lit(1)).alias("trips"),
+        (F.avg("trip_duration") / F.lit(60.0)).alias("m"),
+        F.avg(F.col("station_distance").cast("double")).alias("d"),
+    )
+    rounded = X.with_round2(agg, {"avg_trip_duration": F.col("m"), "avg_trip_distance": F.col("d")})
+    return rounded.select("year_month", "generation", "trips", "avg_trip_duration", "avg_trip_distance")
+
+
 def kpis_by_district(clean: DataFrame, stations: DataFrame) -> DataFrame:
     """Trips and rounded average duration and distance per month and start-station district.
 

@@ -72,6 +72,12 @@ SELECT year_month, count(*) AS trips,
   {_round2('avg(CAST(station_distance AS DOUBLE))')} AS avg_trip_distance
 FROM clean_trips GROUP BY 1"""
 
+RIDER_GENERATION_TREND_SQL = f"""WITH {CLEAN_LINES_CTE}
+SELECT year_month, generation, count(*) AS trips,
+  {_round2('avg(trip_duration) / 60.0')} AS avg_trip_duration,
+  {_round2('avg(CAST(station_distance AS DOUBLE))')} AS avg_trip_distance
+FROM clean_trips GROUP BY 1, 2"""
+
 KPIS_BY_DISTRICT_SQL = f"""WITH {CLEAN_LINES_CTE}, joined AS (
   SELECT c.*, s.district FROM clean_trips c LEFT JOIN stations s ON c.start_station_id = s.station_id
 )

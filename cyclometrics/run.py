@@ -279,6 +279,10 @@ def kpis_by_user_type(spark: SparkSession, root: str) -> DataFrame:
     return A.kpis_by_user_type(clean_table(spark, root))
 
 
+def rider_generation_trend(spark: SparkSession, root: str) -> DataFrame:
+    return A.rider_generation_trend(clean_table(spark, root))
+
+
 def kpis_by_district(spark: SparkSession, root: str) -> DataFrame:
     return A.kpis_by_district(clean_table(spark, root), TB.stations(spark, root))
 

@@ -71,6 +71,7 @@ CASES = {
     "changed_months": (run.changed_months, AS.CHANGED_MONTHS_SQL),
     "kpis_by_user_type": (run.kpis_by_user_type, AS.KPIS_BY_USER_TYPE_SQL),
     "kpis_by_district": (run.kpis_by_district, AS.KPIS_BY_DISTRICT_SQL),
+    "rider_generation_trend": (run.rider_generation_trend, AS.RIDER_GENERATION_TREND_SQL),
     "top_routes": (run.top_routes, AS.TOP_ROUTES_SQL),
     "station_balance": (run.station_balance, AS.STATION_BALANCE_SQL),
     "bike_usage": (run.bike_usage, AS.BIKE_USAGE_SQL),
