@@ -234,6 +234,51 @@ def station_name_conflicts(clean: DataFrame) -> DataFrame:
     )
 
 
+NAME_ONLY = "only"
+NAME_RENAME = "rename"
+NAME_CONFLICT = "conflict"
+
+
+def station_renames(clean: DataFrame) -> DataFrame:
+    """Names used for each station id over time, telling renames from conflicting names.
+
+    One row per (station_id, station_name) used in trips, with uses, first
+    and last month and name_order (1 for the earliest first month; ties by
+    last month, then name). kind is ``only`` when the id has one name,
+    ``rename`` when the name's month range overlaps no other name of the id
+    (one name followed another), else ``conflict``. Ranges are compared
+    through running maxima and minima over the id's names in order, so no
+    pairs of names are formed; the windows run over distinct pairs, a
+    table the size of the station list.
+    """
+    pairs = station_pairs(clean)
+    order = Window.partitionBy("station_id").orderBy("first_month", "last_month", "station_name")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    after = order.rowsBetween(1, Window.unboundedFollowing)
+    ranked = pairs.select(
+        "*",
+        F.row_number().over(order).alias("name_order"),
+        F.count(F.lit(1)).over(Window.partitionBy("station_id")).alias("names"),
+        F.max("last_month").over(before).alias("prev_last"),
+        F.min("first_month").over(after).alias("next_first"),
+    )
+    overlaps = (F.col("first_month") <= F.col("prev_last")) | (F.col("next_first") <= F.col("last_month"))
+    kind = (
+        F.when(F.col("names") == F.lit(1), F.lit(NAME_ONLY))
+        .when(F.coalesce(overlaps, F.lit(False)), F.lit(NAME_CONFLICT))
+        .otherwise(F.lit(NAME_RENAME))
+    )
+    return ranked.select(
+        "station_id",
+        "station_name",
+        F.col("name_order").cast("int"),
+        "uses",
+        "first_month",
+        "last_month",
+        kind.alias("kind"),
+    )
+
+
 STATUS_UNKNOWN_ID = "unknown_id"
 STATUS_NAME_DIFFERS = "name_differs"
 

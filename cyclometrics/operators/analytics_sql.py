@@ -147,6 +147,22 @@ SELECT station_id, station_name, uses, first_month, last_month FROM pairs
 WHERE station_id IN (SELECT station_id FROM pairs GROUP BY 1 HAVING count(*) >= 2)
    OR station_name IN (SELECT station_name FROM pairs GROUP BY 1 HAVING count(*) >= 2)"""
 
+STATION_RENAMES_SQL = f"""WITH {_PAIRS_CTE}, ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY station_id ORDER BY first_month, last_month, station_name) AS name_order,
+    count(*) OVER (PARTITION BY station_id) AS names,
+    max(last_month) OVER (PARTITION BY station_id ORDER BY first_month, last_month, station_name
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_last,
+    min(first_month) OVER (PARTITION BY station_id ORDER BY first_month, last_month, station_name
+      ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_first
+  FROM pairs
+)
+SELECT station_id, station_name, CAST(name_order AS INTEGER) AS name_order, uses, first_month, last_month,
+  CASE WHEN names = 1 THEN 'only'
+       WHEN coalesce(first_month <= prev_last, false) OR coalesce(next_first <= last_month, false) THEN 'conflict'
+       ELSE 'rename' END AS kind
+FROM ranked"""
+
 STATION_MASTER_CHECK_SQL = f"""WITH {_PAIRS_CTE}
 SELECT p.station_id, p.station_name,
   CASE WHEN s.station_id IS NULL THEN 'unknown_id' ELSE 'name_differs' END AS status, p.uses

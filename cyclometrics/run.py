@@ -271,6 +271,10 @@ def station_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return A.station_name_conflicts(clean_table(spark, root))
 
 
+def station_renames(spark: SparkSession, root: str) -> DataFrame:
+    return A.station_renames(clean_table(spark, root))
+
+
 def station_master_check(spark: SparkSession, root: str) -> DataFrame:
     return A.station_master_check(clean_table(spark, root), TB.stations(spark, root))
 

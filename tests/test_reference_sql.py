@@ -68,6 +68,7 @@ CASES = {
     "duplicate_trip_report": (run.duplicate_trip_report, AS.DUPLICATE_TRIP_REPORT_SQL),
     "station_name_conflicts": (run.station_name_conflicts, AS.STATION_NAME_CONFLICTS_SQL),
     "station_master_check": (run.station_master_check, AS.STATION_MASTER_CHECK_SQL),
+    "station_renames": (run.station_renames, AS.STATION_RENAMES_SQL),
     "changed_months": (run.changed_months, AS.CHANGED_MONTHS_SQL),
     "kpis_by_user_type": (run.kpis_by_user_type, AS.KPIS_BY_USER_TYPE_SQL),
     "kpis_by_district": (run.kpis_by_district, AS.KPIS_BY_DISTRICT_SQL),

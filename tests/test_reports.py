@@ -215,3 +215,24 @@ def test_bike_relocations_do_not_depend_on_window_bucket(lines):
         return sorted(tuple(r) for r in RL.bike_relocations(lines, bucket).collect())
 
     assert moves("minute") == moves("hour") == moves("day") == moves("month")
+
+
+def test_station_renames_kinds(spark):
+    # Made-up station uses: id 1 renamed in 201603, id 2 with two names in the same months.
+    rows = [
+        {"source_file": "201601-a.csv", "start_station_id": "1", "start_station_name": "Old", "end_station_id": "9", "end_station_name": "Nine"},
+        {"source_file": "201602-a.csv", "start_station_id": "1", "start_station_name": "Old", "end_station_id": "9", "end_station_name": "Nine"},
+        {"source_file": "201603-a.csv", "start_station_id": "1", "start_station_name": "New", "end_station_id": "2", "end_station_name": "Two"},
+        {"source_file": "201603-a.csv", "start_station_id": "2", "start_station_name": "TWO", "end_station_id": "9", "end_station_name": "Nine"},
+    ]
+    got = {
+        (r["station_id"], r["station_name"]): (r["name_order"], r["first_month"], r["last_month"], r["kind"])
+        for r in A.station_renames(C.clean_trips(trip_lines(spark, rows), 2024)).collect()
+    }
+    assert got == {
+        ("1", "Old"): (1, "201601", "201602", "rename"),
+        ("1", "New"): (2, "201603", "201603", "rename"),
+        ("2", "TWO"): (1, "201603", "201603", "conflict"),
+        ("2", "Two"): (2, "201603", "201603", "conflict"),
+        ("9", "Nine"): (1, "201601", "201603", "only"),
+    }
