@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DISTINCT_RSD = 0.01
@@ -37,9 +37,12 @@ def approx_duration_quantiles(clean: DataFrame, accuracy: int = QUANTILE_ACCURAC
 def approx_top_start_stations(clean: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Start-station names holding at least ``share`` of their month's trips, with counts."""
     per_name = clean.groupBy("year_month", "start_station_name").agg(F.count(F.lit(1)).alias("est_trips"))
-    totals = clean.groupBy("year_month").agg(F.count(F.lit(1)).alias("n"))
+    # Every trip has one start name, so the month's trip count is the sum of
+    # its per-name counts: one pass over the trips, then a window over the
+    # per-name table (one row per month and station name).
+    n = F.sum("est_trips").over(Window.partitionBy("year_month"))
     return (
-        per_name.join(totals, "year_month")
+        per_name.withColumn("n", n)
         .where(F.col("est_trips").cast("double") >= F.lit(share) * F.col("n").cast("double"))
         .select("year_month", "start_station_name", "est_trips")
     )
