@@ -108,8 +108,12 @@ def predict_user_type(lines: DataFrame, holdout_fraction: float = 0.2, max_iter:
 
 
 def month_index(year_month: F.Column) -> F.Column:
-    """Months since year 0 (``YYYYMM`` -> 12 * YYYY + MM - 1), for month arithmetic."""
-    return F.substring(year_month, 1, 4).cast("int") * F.lit(12) + F.substring(year_month, 5, 2).cast("int") - F.lit(1)
+    """Months since year 0 (``YYYYMM`` -> 12 * YYYY + MM - 1), for month arithmetic; null if not digits."""
+    return (
+        F.substring(year_month, 1, 4).try_cast("int") * F.lit(12)
+        + F.substring(year_month, 5, 2).try_cast("int")
+        - F.lit(1)
+    )
 
 
 def index_to_month(idx: F.Column) -> F.Column:
