@@ -10,8 +10,9 @@ task:
    a large share of all trips (a placeholder id) spreads over one task
    group per hour of data;
 3. the first trip of each (bike, hour) takes its predecessor from the last
-   trip of the bike's previous active hour, found on the per-hour summary
-   table, which has one row per bike and active hour.
+   trip of the bike's previous active hour: the last trips (one per bike and
+   active hour, marked by the same window) are ordered per bike and joined
+   back, so the trips are read and shuffled once.
 
 A line repeated k times yields k consecutive identical trips: the first is
 compared with the previous distinct trip, and each further copy follows a
@@ -55,17 +56,17 @@ def bike_relocations(lines: DataFrame, bucket: str = "hour") -> DataFrame:
         "*",
         F.lag("end_station_id").over(in_bucket).alias("prev_station"),
         F.lag("end_ts").over(in_bucket).alias("prev_end"),
+        F.lead(F.lit(1)).over(in_bucket).isNull().alias("is_last"),
     )
 
-    last_of_bucket = distinct.groupBy("bike_id", "bucket").agg(
-        F.max_by(F.struct("end_station_id", "end_ts"), F.struct(*_ORDER)).alias("last")
-    )
+    # The last trip of each (bike, bucket) comes from the same window, so both
+    # sides of the join below share one exchange of the trips.
     by_bucket = Window.partitionBy("bike_id").orderBy("bucket")
-    prev_bucket = last_of_bucket.select(
+    prev_bucket = with_prev.where(F.col("is_last")).select(
         "bike_id",
         "bucket",
-        F.lag(F.col("last.end_station_id")).over(by_bucket).alias("bucket_prev_station"),
-        F.lag(F.col("last.end_ts")).over(by_bucket).alias("bucket_prev_end"),
+        F.lag("end_station_id").over(by_bucket).alias("bucket_prev_station"),
+        F.lag("end_ts").over(by_bucket).alias("bucket_prev_end"),
     )
 
     linked = with_prev.join(prev_bucket, ["bike_id", "bucket"], "left").select(
@@ -73,23 +74,27 @@ def bike_relocations(lines: DataFrame, bucket: str = "hour") -> DataFrame:
         F.coalesce(F.col("prev_station"), F.col("bucket_prev_station")).alias("from_station"),
         F.when(F.col("prev_station").isNotNull(), F.col("prev_end")).otherwise(F.col("bucket_prev_end")).alias("from_end"),
     )
-    moves = linked.where(
-        F.col("from_station").isNotNull() & (F.col("start_station_id") != F.col("from_station"))
-    ).select(
-        "bike_id",
-        F.col("from_station").alias("from_station_id"),
-        F.col("start_station_id").alias("to_station_id"),
-        F.col("from_end").alias("left_at"),
-        F.col("start_ts").alias("taken_at"),
+
+    def move(from_station: str, from_end: str):
+        return F.struct(
+            F.col("bike_id").alias("bike_id"),
+            F.col(from_station).alias("from_station_id"),
+            F.col("start_station_id").alias("to_station_id"),
+            F.col(from_end).alias("left_at"),
+            F.col("start_ts").alias("taken_at"),
+        )
+
+    # Each distinct trip yields its move from the previous trip, if any, and
+    # one move per further copy of itself (a copy follows a copy).
+    moved = F.col("from_station").isNotNull() & (F.col("start_station_id") != F.col("from_station"))
+    repeats = F.when(
+        (F.col("copies") > 1) & (F.col("start_station_id") != F.col("end_station_id")), F.col("copies") - 1
+    ).otherwise(F.lit(0))
+    return linked.select(
+        F.inline(
+            F.concat(
+                F.array_repeat(move("from_station", "from_end"), F.when(moved, F.lit(1)).otherwise(F.lit(0))),
+                F.array_repeat(move("end_station_id", "end_ts"), repeats.cast("int")),
+            )
+        )
     )
-    self_moves = linked.where(
-        (F.col("copies") > 1) & (F.col("start_station_id") != F.col("end_station_id"))
-    ).select(
-        "bike_id",
-        F.col("end_station_id").alias("from_station_id"),
-        F.col("start_station_id").alias("to_station_id"),
-        F.col("end_ts").alias("left_at"),
-        F.col("start_ts").alias("taken_at"),
-        F.explode(F.sequence(F.lit(2), F.col("copies").cast("int"))).alias("_copy"),
-    ).drop("_copy")
-    return moves.unionByName(self_moves)
