@@ -65,3 +65,14 @@ def test_checkpoint_root_comes_from_the_session(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert S.scratch_root(spark) == root
     assert os.path.dirname(S.new_work_dir(spark, "x")) == root.rstrip("/")
+
+
+def test_relocations_read_the_trips_at_most_twice(spark, tmp_path):
+    from cyclometrics.operators import relocations as RL
+
+    path = str(tmp_path / "lines")
+    trip_lines(spark, [{}, {"bikeid": "8"}]).write.parquet(path)
+    lines = C.clean_lines(spark.read.parquet(path), 2024)
+    plan = RL.bike_relocations(lines)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") <= 2
+    assert "Union" not in plan
