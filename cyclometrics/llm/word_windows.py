@@ -74,3 +74,22 @@ def window_starts(first_word: np.ndarray, width: int) -> np.ndarray:
     total = int(first_word[-1])
     left = np.repeat(first_word[1:], np.diff(first_word)) - np.arange(total)
     return np.flatnonzero(left >= width)
+
+
+def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs values[start : start + length] one after the other."""
+    shift = starts - (np.cumsum(lengths) - lengths)
+    return values[np.arange(int(lengths.sum())) + np.repeat(shift, lengths)]
+
+
+def distinct_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of one run for each distinct content, and for every run which of those it equals."""
+    letters = values.astype(np.uint64) + np.uint64(1)
+    for seed in range(3, 1 << 30):
+        hashes = RunHash(seed).runs(mixed(letters), starts, ends)
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        alike = first[which]
+        lengths = ends - starts
+        if np.array_equal(lengths, lengths[alike]) and np.array_equal(gathered(values, starts, lengths), gathered(values, starts[alike], lengths)):
+            return first, which
+    raise AssertionError("no hash function tells these runs apart")
