@@ -44,13 +44,13 @@ BLOCK_PARCEL = "part int, probes binary, ids binary, tags binary, blocks binary,
 WINDOW_PARCEL = "part int, ids binary, tags binary, words binary, firsts binary, seconds binary"
 
 
-def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
+def parcel_batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
     names = [c.split()[0] for c in schema.split(", ")]
     kinds = [pa.int32()] + [pa.binary()] * (len(names) - 1)
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
-def _settle_blocks(probes, ids, tags, blocks, hashes, parts: int) -> pa.RecordBatch:
+def settle_blocks(probes, ids, tags, blocks, hashes, parts: int) -> pa.RecordBatch:
     """Blocks whose hash this task has seen twice are repeats (hash 0); the others wait for other tasks."""
     probes = np.sort(probes)
     at = np.flatnonzero(np.diff(probes, prepend=~probes[:1]))
@@ -62,7 +62,7 @@ def _settle_blocks(probes, ids, tags, blocks, hashes, parts: int) -> pa.RecordBa
     own = dealt(part, parts, ids, tags, blocks, sent)
     cuts = np.searchsorted(parts_of(probes, parts), np.arange(parts + 1))
     seen = (probes[a:b] >> DROPPED_BITS for a, b in zip(cuts[:-1], cuts[1:]))
-    return _batch(BLOCK_PARCEL, [(i, squeeze(p), *map(squeeze, o)) for i, (p, o) in enumerate(zip(seen, own))])
+    return parcel_batch(BLOCK_PARCEL, [(i, squeeze(p), *map(squeeze, o)) for i, (p, o) in enumerate(zip(seen, own))])
 
 
 def _register_blocks(block: int, parts: int):
@@ -80,14 +80,14 @@ def _register_blocks(block: int, parts: int):
                 probes.add(hashes[ids[row:end][doc] != NO_ID])
                 blocks.add(ids[row:end][doc[whole]], tags[row:end][doc[whole]], within[whole] // block, hashes[whole])
                 if probes.size >= GATHERED:
-                    yield _settle_blocks(*probes.take(), *blocks.take(), parts)
+                    yield settle_blocks(*probes.take(), *blocks.take(), parts)
         if probes.size:
-            yield _settle_blocks(*probes.take(), *blocks.take(), parts)
+            yield settle_blocks(*probes.take(), *blocks.take(), parts)
 
     return run
 
 
-def _match_blocks(table: pa.Table) -> pa.Table:
+def match_blocks(table: pa.Table) -> pa.Table:
     """Blocks of one range of hashes that at least two tasks, or one task twice, have seen."""
     seen = np.sort(unsqueeze_all(table["probes"], np.uint64))
     again = seen[1:][seen[1:] == seen[:-1]]
@@ -103,7 +103,7 @@ def _settle_windows(ids, tags, words, firsts, seconds, parts: int) -> pa.RecordB
     part = np.where(repeat, np.arange(len(ids)) % parts, parts_of(firsts, parts))
     firsts, seconds = np.where(repeat, 0, firsts), np.where(repeat, 0, seconds).astype(np.uint32)
     cells = dealt(part, parts, ids, tags, words, firsts, seconds)
-    return _batch(WINDOW_PARCEL, [(i, *map(squeeze, c)) for i, c in enumerate(cells) if len(c[0])])
+    return parcel_batch(WINDOW_PARCEL, [(i, *map(squeeze, c)) for i, c in enumerate(cells) if len(c[0])])
 
 
 def _held_by_smaller(ids: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
@@ -217,7 +217,7 @@ def remove_repeated_passages(
         own.select("id", "tag", "text")
         .mapInArrow(_register_blocks(window // 2, parts), BLOCK_PARCEL)
         .groupBy("part")
-        .applyInArrow(_match_blocks, "id long, tag long, block long")
+        .applyInArrow(match_blocks, "id long, tag long, block long")
         .groupBy("id", "tag")
         .agg(F.collect_list("block").alias("blocks"))
     )
