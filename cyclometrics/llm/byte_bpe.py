@@ -256,15 +256,20 @@ def decode_ids(docs: DataFrame, vocabulary: bytes, ids_col: str = "ids", pattern
     return unpacked(own.mapInArrow(run, f"row {own.schema['row'].dataType.simpleString()}, decoded binary"), ["decoded"])
 
 
-def token_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Token count and digests of the ids and of the decoded bytes of every document."""
+def document_vocabulary(path: str | None = None) -> bytes:
+    """The vocabulary at ``path``; by default the multilingual one in the folder ``$TOKENIZER_DIR``."""
+    return read_vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def token_digests(docs: DataFrame, vocabulary: bytes, keep_ids: bool = False) -> DataFrame:
+    """Token count and digests of the ids and of the decoded bytes of every document, and the ids themselves if wanted."""
     encoded = encode_texts(docs, vocabulary, keep=["doc_id"])
     decoded = decode_ids(encoded, vocabulary)
     n_tokens = (F.octet_length("ids") / 4).cast("long")
-    return decoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
+    return decoded.select("doc_id", n_tokens.alias("n_tokens"), *digests, *["ids"] * keep_ids)
 
 
 def document_tokens(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
-    """Encode and decode every document; the vocabulary defaults to the multilingual one in ``$TOKENIZER_DIR``."""
-    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return token_digests(read_table(spark, folder, "documents"), read_vocabulary(path))
+    """Encode and decode every stored document."""
+    return token_digests(read_table(spark, folder, "documents"), document_vocabulary(vocabulary_path))
