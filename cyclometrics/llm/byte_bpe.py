@@ -31,6 +31,8 @@ from cyclometrics.sources.tables import read_table
 #: Texts are split into pieces by this pattern unless another is given.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Bytes of text or ids whose distinct pieces are looked up together.
+BYTES_AT_ONCE = 4_000_000
 #: Entries that each memo of a Python worker holds between batches.
 REMEMBERED = 400_000
 #: Pieces in one recursive query.
@@ -212,7 +214,7 @@ def codec(vocabulary: bytes, pattern: str) -> Codec:
 def translated(column: pa.Array, translate) -> pa.Array:
     """A binary column with ``translate`` applied to runs of its rows."""
     done = [pa.array([], pa.large_binary())]
-    for _, _, data, offsets in text_steps(column):
+    for _, _, data, offsets in text_steps(column, BYTES_AT_ONCE):
         values, ends = translate(data, offsets) if len(data) else (data, offsets)
         buffers = [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(values))]
         done.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, buffers))

@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclometrics.sources.storage import new_work_dir
+
 #: Bytes of text that one vectorised step works on; a longer text is a step of its own.
-STEP_BYTES = 4_000_000
+STEP_BYTES = 1_000_000
 
 
 def column(name: str):
@@ -34,11 +36,11 @@ def unpacked(df: DataFrame, added: list[str]) -> DataFrame:
     return df.select(*kept, *added)
 
 
-def text_steps(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_steps(texts: pa.Array, size: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of rows of a text column as (first row, end row, UTF-8 bytes, row offsets).
 
     Null texts count as empty. No text is split, so a step holds at most
-    ``STEP_BYTES`` plus one text.
+    ``size`` bytes (``STEP_BYTES`` by default) plus one text.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -47,7 +49,7 @@ def text_steps(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):
-        end = int(np.searchsorted(offsets, offsets[row] + STEP_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + (size or STEP_BYTES), side="right")) - 1
         end = min(max(end, row + 1), len(texts))
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
@@ -56,3 +58,11 @@ def text_steps(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
 def shuffle_width(df: DataFrame) -> int:
     """How many parts the session deals shuffled rows into."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once, compressed, to the shared work folder and read back."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -36,6 +36,8 @@ SCRIPTS = [
 ]
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 
+#: Bytes of text whose words are labelled side by side.
+BYTES_AT_ONCE = 4_000_000
 #: Trigram counters for each language; script counters follow them.
 BUCKETS = 1 << 16
 #: About so many labelled rows are learned from, however many there are.
@@ -96,7 +98,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         languages = np.array(batch.column("lang").to_pylist(), object)
-        for row, end, data, offsets in text_steps(batch.column("text")):
+        for row, end, data, offsets in text_steps(batch.column("text"), BYTES_AT_ONCE):
             words = Words(data, offsets)
             text = np.searchsorted(words.rows, words.at, side="right") - 1
             for language in set(languages[row:end]):
@@ -182,7 +184,7 @@ def _identify(model: Model, penalty: float):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in text_steps(batch.column("text")):
+            for row, end, data, offsets in text_steps(batch.column("text"), BYTES_AT_ONCE):
                 columns = [batch.column("row").slice(row, end - row), *step(data, offsets)]
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "lang_pred", "score", "spans"])
 

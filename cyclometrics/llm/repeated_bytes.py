@@ -8,7 +8,7 @@
 2. Equal pieces are counted and reduced to one. Whatever occurs twice as a
    whole is a repeat; so pieces that many copies share are stored once.
 3. Distinct pieces are dealt out by anchor. Each task sorts all suffixes of
-   its pieces column by column (see ``suffix_collection``), and finds the
+   its pieces column by column (see ``repeated_windows``), and finds the
    windows that start in more than one place.
    An anchor with more than ``SORTED_TOGETHER`` distinct pieces, as at the edges
    of a passage that very many texts share, is no task's burden: its windows
@@ -25,23 +25,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclometrics.llm.common import packed, shuffle_width, text_steps, unpacked
+from cyclometrics.llm.common import packed, shuffle_width, stored, text_steps, unpacked
 from cyclometrics.llm.parcels import GATHERED, Gatherer
 from cyclometrics.llm.repeated_passages import BLOCK_PARCEL, NO_ID, match_blocks, settle_blocks
 from cyclometrics.llm.suffix_collection import repeated_starts
 from cyclometrics.llm.word_windows import RunHash
-from cyclometrics.sources.storage import ensure_checkpoint_dir
 from cyclometrics.sources.tables import read_table
 
 #: Bytes of an anchor.
 ANCHOR = 32
 HASH, CHECK = RunHash(11), RunHash(12)
 
+#: Symbols that make up a window when suffixes are sorted.
+BLOCKS = 8
 #: Distinct pieces of one anchor that are sorted in one task.
 SORTED_TOGETHER = 2_000
 
 RUNS = "one long, two long, runs array<struct<start:bigint,end:bigint>>"
-PIECES = "part int, anchor long, one long, two long, piece binary, id long, tag long, start long, n_windows int"
+PIECES = "part int, anchor long, one long, two long, piece binary, id long, tag long, start long, n_windows int, lead int"
 
 
 def _least_from(values: np.ndarray, width: int) -> np.ndarray:
@@ -55,10 +56,10 @@ def _least_from(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray, width: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Text number, first window, number of windows and anchor hash of every piece."""
+    """Text number, first window, number of windows, anchor hash and place of the anchor for every piece."""
     n = len(data) - width + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return *(np.zeros(0, np.int64),) * 3, np.zeros(0, np.uint64), np.zeros(0, np.int64)
     at = np.arange(len(data) - anchor + 1)
     hashes = HASH.runs(HASH.letters[data], at, at + anchor)
     # Hash and place in one number: the first of equal anchors counts. Places repeat every 2**22 bytes, windows are shorter.
@@ -71,7 +72,7 @@ def pieces(data: np.ndarray, offsets: np.ndarray, width: int, anchor: int) -> tu
     stop = np.append(new[1:], n)
     stop = np.minimum(stop, offsets[text[new] + 1] - width + 1)
     place = new + ((least[new] - new.astype(np.uint64)) & turn).astype(np.int64)
-    return text[new], new, stop - new, hashes[place]
+    return text[new], new, stop - new, hashes[place], place - new
 
 
 def _register(width: int, anchor: int, parts: int):
@@ -82,7 +83,7 @@ def _register(width: int, anchor: int, parts: int):
         for batch in batches:
             ids, tags = (batch.column(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in ("id", "tag"))
             for row, end, data, offsets in text_steps(batch.column("text")):
-                text, first, _, hashes = pieces(data, offsets, width, anchor)
+                text, first, _, hashes, _ = pieces(data, offsets, width, anchor)
                 seen.add(ids[row:end][text], tags[row:end][text], first - offsets[text], hashes)
                 if seen.size >= GATHERED // 4:
                     found = seen.take()
@@ -103,11 +104,11 @@ def _cut_out(width: int, anchor: int, parts: int):
             ids, tags = (batch.column(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in ("id", "tag"))
             hits = batch.column("starts")
             for row, end, data, offsets in text_steps(batch.column("text")):
-                text, first, n_windows, hashes = pieces(data, offsets, width, anchor)
+                text, first, n_windows, hashes, lead = pieces(data, offsets, width, anchor)
                 own = hits.slice(row, end - row)
                 known = np.repeat(offsets[:-1], own.value_lengths().to_numpy()) + own.flatten().to_numpy()
                 keep = np.isin(first, known)
-                text, first, n_windows, hashes = (x[keep] for x in (text, first, n_windows, hashes))
+                text, first, n_windows, hashes, lead = (x[keep] for x in (text, first, n_windows, hashes, lead))
                 stop = first + n_windows + width - 1
                 one, two = (h.runs(h.letters[data], first, stop) for h in (HASH, CHECK))
                 _, sent = np.unique(one, return_index=True)
@@ -116,21 +117,47 @@ def _cut_out(width: int, anchor: int, parts: int):
                     content[i] = data[first[i] : stop[i]].tobytes()
                 part = (hashes % np.uint64(parts)).astype(np.int32)
                 signed = [x.view(np.int64) for x in (hashes, one, two)]
-                columns = [part, *signed, pa.array(content, pa.binary()), ids[row:end][text], tags[row:end][text], first - offsets[text], n_windows.astype(np.int32)]
+                columns = [part, *signed, pa.array(content, pa.binary()), ids[row:end][text], tags[row:end][text], first - offsets[text], n_windows.astype(np.int32), lead.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
     return run
 
 
+def repeated_windows(strings: list[bytes], leads: np.ndarray, width: int) -> list[np.ndarray]:
+    """For each piece, the windows that also start elsewhere; ``leads`` are the places of the pieces' anchors.
+
+    Equal windows lie equally far from their anchors. So pieces can be read in
+    symbols of an eighth of a window, counted from the anchor, once for every
+    phase: a window that starts with a symbol is eight whole symbols.
+    """
+    block = width // BLOCKS
+    sizes = np.array([len(s) for s in strings], np.int64)
+    base = np.cumsum(sizes) - sizes
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    at = np.arange(max(len(data) - block + 1, 0))
+    hashes = HASH.runs(HASH.letters[data], at, at + block)
+    found = []
+    for phase in range(block):
+        first = (leads + phase) % block
+        counts = np.maximum(sizes - first, 0) // block
+        number = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
+        names, symbols = np.unique(hashes[np.repeat(base + first, counts) + number * block], return_inverse=True)
+        who, starts = repeated_starts(symbols.astype(np.uint16 if len(names) < 0xFFFF else np.uint32), counts, BLOCKS)
+        found.append((who, first[who] + starts * block))
+    who, starts = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((starts, who))
+    return np.split(starts[order], np.searchsorted(who[order], np.arange(1, len(strings))))[: len(strings)]
+
+
 def _sort_suffixes(width: int):
     """Group: windows of distinct pieces that start in several places, as runs [start, end) of windows."""
 
     def run(table: pa.Table) -> pa.Table:
-        found = repeated_starts(table["piece"].to_pylist(), width)
         runs = []
-        for starts in found:
-            at = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
-            runs.append([{"start": a, "end": b + 1} for a, b in zip(starts[at].tolist(), starts[np.append(at[1:], len(starts)) - 1].tolist())] if len(at) else [])
+        for starts in repeated_windows(table["piece"].to_pylist(), table["lead"].to_numpy(), width):
+            first = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
+            last = np.append(first[1:], len(starts)) - 1
+            runs.append([{"start": a, "end": b + 1} for a, b in zip(starts[first].tolist(), starts[last[: len(first)]].tolist())])
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.table({"one": table["one"], "two": table["two"], "runs": pa.array(runs, kind)})
 
@@ -190,7 +217,8 @@ def remove_repeated_bytes(
     A null text is empty. Ids only name the rows: rows without one, rows that
     share one and repeated rows are texts like any other. An input column named like an added one is replaced.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    if width % BLOCKS:
+        raise ValueError(f"width must be a multiple of {BLOCKS}")
     parts = shuffle_width(docs)
     own = packed(docs, keep, id=id_col, text=text_col)
     text = F.coalesce("text", F.lit(""))
@@ -203,10 +231,10 @@ def remove_repeated_bytes(
         .groupBy("id", "tag")
         .agg(F.collect_set("block").alias("starts"))
     )
-    found = own.join(hits, ["id", "tag"]).mapInArrow(_cut_out(width, anchor, parts), PIECES).checkpoint()
+    found = stored(own.join(hits, ["id", "tag"]).mapInArrow(_cut_out(width, anchor, 4 * parts), PIECES), "pieces")
     piece = ["anchor", "one", "two"]
-    copies = found.groupBy("part", *piece).agg(F.max("piece").alias("piece"), F.max("n_windows").alias("n_windows"), F.count("*").alias("n"))
-    copies = copies.checkpoint()
+    copies = found.groupBy("part", *piece).agg(F.max("piece").alias("piece"), F.max("n_windows").alias("n_windows"), F.max("lead").alias("lead"), F.count("*").alias("n"))
+    copies = stored(copies, "distinct-pieces")
     rivals = copies.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
     mixed = copies.join(rivals, "anchor")
     sorted_ = mixed.where(F.col("rivals") <= SORTED_TOGETHER).groupBy("part").applyInArrow(_sort_suffixes(width), RUNS)

@@ -1,7 +1,7 @@
-"""Repeated substrings of a collection of byte strings, by column-wise suffix sorting.
+"""Repeated substrings of a collection of strings, by column-wise suffix sorting.
 
-All strings grow at the same time, from their last byte to their first. Each
-round puts one more byte in front of every string's suffix, finds the new
+All strings grow at the same time, from their last symbol to their first. Each
+round puts one more symbol in front of every string's suffix, finds the new
 suffixes' places among all suffixes so far from the collection's
 Burrows-Wheeler transform, and inserts them there, together with the lengths
 of the prefixes that neighbours share. Transform and lengths live in scratch
@@ -14,9 +14,6 @@ import tempfile
 
 import numpy as np
 
-#: Stands before the first byte of a string; it does not occur in UTF-8.
-NONE = 0xFF
-
 
 class _Column:
     """A growing array that each insertion copies from one scratch file to another."""
@@ -39,32 +36,32 @@ class _Column:
         self.size = len(stays)
 
 
-def repeated_starts(strings: list[bytes], width: int) -> list[np.ndarray]:
-    """For each string, in order, where a substring of ``width`` bytes starts that also starts elsewhere in the collection.
+def repeated_starts(symbols: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where substrings of ``width`` symbols start that also start elsewhere in the collection.
 
-    The strings must not hold the byte 0xFF.
+    ``symbols`` holds all strings one after the other, as small unsigned
+    integers below the largest of their type. Returns the number of the string
+    and the position in it for each such start.
     """
-    sizes = np.array([len(s) for s in strings], np.int64)
-    count = len(strings)
-    data = np.frombuffer(b"".join(strings), np.uint8)
-    ends = np.cumsum(sizes)
+    count, ends = len(sizes), np.cumsum(sizes)
+    none = np.iinfo(symbols.dtype).max
 
-    def byte_before(who: np.ndarray, length: int) -> np.ndarray:
-        found = np.full(len(who), NONE, np.uint8)
+    def symbol_before(who: np.ndarray, length: int) -> np.ndarray:
+        found = np.full(len(who), none, symbols.dtype)
         more = sizes[who] > length
-        found[more] = data[ends[who[more]] - length - 1]
+        found[more] = symbols[ends[who[more]] - length - 1]
         return found
 
     # Empty suffixes come first, in the order of the strings, and share nothing.
     who = np.arange(count)
-    before = _Column(int(sizes.sum()) + count, byte_before(who, 0))
+    before = _Column(int(sizes.sum()) + count, symbol_before(who, 0))
     shared = _Column(int(sizes.sum()) + count, np.zeros(count, np.int32))
     places = who
     for length in range(1, int(sizes.max(initial=0)) + 1):
         bwt, lengths = before.values, shared.values
         alive = sizes[who] >= length
         who, places = who[alive], places[alive]
-        # A stable sort of the transform lists the suffixes that have a byte in front, by that byte and then by themselves.
+        # A stable sort of the transform lists the suffixes that have a symbol in front, by that symbol and then by themselves.
         order = np.argsort(bwt, kind="stable")
         growing = np.zeros(len(bwt), bool)
         growing[places] = True
@@ -84,7 +81,7 @@ def repeated_starts(strings: list[bytes], width: int) -> list[np.ndarray]:
         places = count + new
         stays = np.ones(count + total, bool)
         stays[places] = False
-        before.insert(stays, places, byte_before(who, length))
+        before.insert(stays, places, symbol_before(who, length))
         shared.insert(stays, places, np.zeros(len(new), np.int32))
         shared.values[count + touched] = common
 
@@ -99,6 +96,4 @@ def repeated_starts(strings: list[bytes], width: int) -> list[np.ndarray]:
         who, places = who[alive], longer[places[alive]]
         hit = who[repeated[places]]
         found.append((hit, sizes[hit] - length))
-    strings_hit, starts = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((starts, strings_hit))
-    return np.split(starts[order], np.searchsorted(strings_hit[order], np.arange(1, count)))[:count]
+    return tuple(np.concatenate(x) for x in zip(*found))
