@@ -29,7 +29,7 @@ from cyclometrics.llm.common import packed, shuffle_width, stored, text_steps, u
 from cyclometrics.llm.parcels import GATHERED, Gatherer
 from cyclometrics.llm.repeated_passages import BLOCK_PARCEL, NO_ID, match_blocks, settle_blocks
 from cyclometrics.llm.suffix_collection import repeated_starts
-from cyclometrics.llm.word_windows import RunHash
+from cyclometrics.llm.word_windows import RunHash, least_from
 from cyclometrics.sources.tables import read_table
 
 #: Bytes of an anchor.
@@ -45,16 +45,6 @@ RUNS = "one long, two long, runs array<struct<start:bigint,end:bigint>>"
 PIECES = "part int, anchor long, one long, two long, piece binary, id long, tag long, start long, n_windows int, lead int"
 
 
-def _least_from(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of every ``width`` neighbours."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = np.minimum(values[: len(values) - step], values[step:])
-        done += step
-    return values
-
-
 def pieces(data: np.ndarray, offsets: np.ndarray, width: int, anchor: int) -> tuple[np.ndarray, ...]:
     """Text number, first window, number of windows, anchor hash and place of the anchor for every piece."""
     n = len(data) - width + 1
@@ -65,7 +55,7 @@ def pieces(data: np.ndarray, offsets: np.ndarray, width: int, anchor: int) -> tu
     # Hash and place in one number: the first of equal anchors counts. Places repeat every 2**22 bytes, windows are shorter.
     turn = np.uint64((1 << 22) - 1)
     marked = (hashes & ~turn) | (at.astype(np.uint64) & turn)
-    least = _least_from(marked, width - anchor + 1)
+    least = least_from(marked, width - anchor + 1)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
     inside = np.arange(n) + width <= offsets[text + 1]
     new = np.flatnonzero(inside & ((np.diff(least, prepend=~least[:1]) != 0) | (np.diff(text, prepend=-1) != 0)))

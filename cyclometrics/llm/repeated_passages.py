@@ -29,11 +29,14 @@ from pyspark.sql import functions as F
 
 from cyclometrics.llm.common import packed, shuffle_width, text_steps, unpacked
 from cyclometrics.llm.parcels import GATHERED, Gatherer, dealt, parts_of, squeeze, unsqueeze, unsqueeze_all
-from cyclometrics.llm.word_windows import RunHash, window_starts, word_spans
+from cyclometrics.llm.word_windows import RunHash, least_from, mixed, window_starts, word_spans
 from cyclometrics.sources.tables import read_table
 
 FIRST, SECOND = RunHash(1), RunHash(2)
 
+#: Words in the runs whose least hash decides where a window is compared.
+LEAD = 2
+
 #: Stands for a missing document id.
 NO_ID = -(1 << 63)
 
@@ -97,10 +100,11 @@ def match_blocks(table: pa.Table) -> pa.Table:
     return pa.table({n: unsqueeze_all(table[c], np.int64)[hit] for n, c in (("id", "ids"), ("tag", "tags"), ("block", "blocks"))})
 
 
-def _settle_windows(ids, tags, words, firsts, seconds, parts: int) -> pa.RecordBatch:
+def _settle_windows(ids, tags, words, firsts, seconds, leads, parts: int) -> pa.RecordBatch:
     """Windows that this task also has from a smaller id are repeats (hash 0); the others wait for other tasks."""
     repeat = _held_by_smaller(ids, firsts, seconds)
-    part = np.where(repeat, np.arange(len(ids)) % parts, parts_of(firsts, parts))
+    # Neighbouring windows mostly have the same least run, and so stay together.
+    part = parts_of(mixed(np.where(repeat, ids.astype(np.uint64), leads)), parts)
     firsts, seconds = np.where(repeat, 0, firsts), np.where(repeat, 0, seconds).astype(np.uint32)
     cells = dealt(part, parts, ids, tags, words, firsts, seconds)
     return parcel_batch(WINDOW_PARCEL, [(i, *map(squeeze, c)) for i, c in enumerate(cells) if len(c[0])])
@@ -122,7 +126,7 @@ def _list_windows(window: int, parts: int):
     block = window // 2
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Gatherer(5)
+        found = Gatherer(6)
         for batch in batches:
             ids, tags = (batch.column(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in ("id", "tag"))
             hits = batch.column("blocks")
@@ -140,9 +144,12 @@ def _list_windows(window: int, parts: int):
                 keep = known[low] & known[high]
                 at, doc, within = at[keep], doc[keep], within[keep]
                 if len(at):
-                    pair = [h.runs(h.words(data, starts, ends), at, at + window) for h in (FIRST, SECOND)]
+                    one, two = (h.words(data, starts, ends) for h in (FIRST, SECOND))
+                    run = np.arange(len(one) - LEAD + 1)
+                    leads = least_from(FIRST.runs(one, run, run + LEAD), window - LEAD + 1)[at]
+                    pair = FIRST.runs(one, at, at + window), SECOND.runs(two, at, at + window)
                     pair = np.maximum(pair[0], np.uint64(1)), (pair[1] >> np.uint64(32)).astype(np.uint32)
-                    found.add(ids[row:end][doc], tags[row:end][doc], within, *pair)
+                    found.add(ids[row:end][doc], tags[row:end][doc], within, *pair, leads)
                 if found.size >= GATHERED // 2:
                     yield _settle_windows(*found.take(), parts)
         if found.size:

@@ -93,3 +93,13 @@ def distinct_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> t
         if np.array_equal(lengths, lengths[alike]) and np.array_equal(gathered(values, starts, lengths), gathered(values, starts[alike], lengths)):
             return first, which
     raise AssertionError("no hash function tells these runs apart")
+
+
+def least_from(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` neighbours."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[: len(values) - step], values[step:])
+        done += step
+    return values
