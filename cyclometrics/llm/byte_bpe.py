@@ -32,11 +32,11 @@ from cyclometrics.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of text or ids whose distinct pieces are looked up together.
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 3_000_000
 #: Entries that each memo of a Python worker holds between batches.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Pieces in one recursive query.
-WORDS_AT_ONCE = 50_000
+WORDS_AT_ONCE = 25_000
 #: A longer piece is first cut where no token of the vocabulary can reach across.
 LONG_PIECE = 100
 

@@ -39,7 +39,7 @@ HASH, CHECK = RunHash(11), RunHash(12)
 #: Symbols that make up a window when suffixes are sorted.
 BLOCKS = 8
 #: Distinct pieces of one anchor that are sorted in one task.
-SORTED_TOGETHER = 2_000
+SORTED_TOGETHER = 20_000
 
 RUNS = "one long, two long, runs array<struct<start:bigint,end:bigint>>"
 PIECES = "part int, anchor long, one long, two long, piece binary, id long, tag long, start long, n_windows int, lead int"

@@ -23,7 +23,7 @@ def brute_force(rows, width):
     return sorted(out)
 
 
-@pytest.mark.parametrize("together", [1, 2000])
+@pytest.mark.parametrize("together", [1, 20_000])
 def test_equals_brute_force(spark, monkeypatch, together):
     monkeypatch.setattr(repeated_bytes, "SORTED_TOGETHER", together)
     rng = random.Random(9)
