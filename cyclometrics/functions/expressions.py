@@ -23,8 +23,10 @@ GENERATION_START_YEARS = [1945, 1964, 1980, 1996, 2012]
 # Veltkamp split constant 2**27 + 1, used to get the exact error of x * 100.
 _SPLITTER = 134217729.0
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_YEAR_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_YEAR_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\z"
 
 
 def _c(c: Column | str) -> Column:
@@ -80,18 +82,20 @@ def parse_int_text(c: Column | str) -> Column:
 def parse_birth_year(c: Column | str) -> Column:
     """Year from text such as ``1985``, `` 1985`` or ``1985.0``; null when unreadable."""
     t = F.trim(_c(c))
-    return F.when(t.rlike(_YEAR_TEXT), F.regexp_extract(t, _YEAR_TEXT, 1).try_cast("int"))
+    return F.when(t.rlike(_YEAR_TEXT), F.regexp_extract(t, _YEAR_TEXT, 1).try_cast("decimal(38,0)"))
 
 
 def parse_coordinate(c: Column | str) -> Column:
     """Decimal degrees from text, blanks around allowed; null when not a number."""
-    return F.trim(_c(c)).try_cast("double")
+    t = F.trim(_c(c))
+    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
 
 
 def rider_age(birth_year_text: Column | str, as_of_year: int) -> Column:
-    """As-of year minus the birth year, without range check; 0 when unreadable."""
+    """As-of year minus the birth year, without range check; 0 when unreadable or beyond any integer."""
     year = parse_birth_year(birth_year_text)
-    return F.coalesce(F.lit(int(as_of_year)) - year, F.lit(0)).cast("int")
+    age = F.lit(int(as_of_year)).cast("decimal(38,0)") - year
+    return F.coalesce(age.try_cast("int"), F.lit(0))
 
 
 def rider_generation(birth_year_text: Column | str) -> Column:
@@ -153,7 +157,7 @@ def trip_distance(
 def parse_wall_clock(c: Column | str) -> Column:
     """Wall-clock timestamp from ``YYYY-MM-DD HH:MM:SS[.fff]`` text; malformed text fails the job."""
     raw = _c(c)
-    ts = raw.try_cast("timestamp_ntz")
+    ts = F.when(raw.rlike(_TIME_TEXT), raw.try_cast("timestamp_ntz"))
     return F.when(
         ts.isNull() & raw.isNotNull(),
         F.raise_error(F.concat(F.lit("malformed trip timestamp: "), raw)),

@@ -12,11 +12,8 @@ from cyclometrics.schemas import COORDINATE_FIELDS, RAW_FIELDS
 _NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in RAW_FIELDS)
 _NOT_NAN = " AND ".join(f"{c} <> 'NaN'" for c in COORDINATE_FIELDS)
 
-# Year of the latest landed trip-file month: the as-of year of rider ages.
-AS_OF_YEAR_SQL = (
-    "(SELECT CAST(substr(max(substr(file_name, 1, 6)), 1, 4) AS INTEGER) "
-    "FROM trip_files WHERE regexp_matches(file_name, '^[0-9]{6}'))"
-)
+# As-of year of the rider ages that the queries return.
+AS_OF_YEAR_SQL = 2024
 
 # Months of the landing folder.
 MONTHS_CTE = """months AS (

@@ -54,12 +54,13 @@ def station_pagerank(
     Iteration stops when that change is below ``tol`` times the smallest
     possible rank ``(1 - d) / N``: the remaining L1 error is then at most
     ``d / (1 - d) * tol`` of the smallest rank, so with the default every
-    rank is within about 1e-5 relative of the solution.
+    rank is within about 1e-5 relative of the solution. More than
+    ``max_iter`` steps raise an error.
     """
     spark = clean.sparkSession
     ensure_checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = station_edges(clean)
+    edges = station_edges(clean).checkpoint(eager=True)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     probs = (
         edges.join(out_w, "src")
@@ -84,8 +85,7 @@ def station_pagerank(
             F.col("dst").alias("station_id"), (F.coalesce(F.col("x_src"), F.lit(base)) * F.col("p")).alias("c")
         )
         return (
-            contrib.repartition(parts, "station_id")
-            .groupBy("station_id")
+            contrib.groupBy("station_id")
             .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("x"))
         )
 
@@ -113,6 +113,8 @@ def station_pagerank(
         done += block
         if abs(total(marks[1]) - total(marks[0])) < tol * base:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
     ranked = nodes.join(x, "station_id", "left").select(
         "station_id", F.coalesce(F.col("x"), F.lit(base)).alias("x")
     )

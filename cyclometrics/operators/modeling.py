@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclometrics.functions import expressions as X
+from cyclometrics.sources.storage import ensure_checkpoint_dir
 
 SUBSCRIBER = "Subscriber"
 CUSTOMER = "Customer"
@@ -35,7 +36,7 @@ def user_type_features(lines: DataFrame) -> tuple[DataFrame, list[str]]:
     start = X.parse_wall_clock("start_time")
     numeric = {
         "log_duration": F.log1p(F.col("trip_duration").cast("double")),
-        "log_distance": F.log1p(F.least(F.col("station_distance").cast("double"), F.lit(100.0))),
+        "log_distance": F.log1p(F.col("station_distance").cast("double")),
         "round_trip": (F.col("start_station_id") == F.col("end_station_id")).cast("double"),
         "weekend": F.when(F.dayofweek(start).isin(1, 7), F.lit(1.0)).otherwise(F.lit(0.0)),
     }
@@ -120,19 +121,20 @@ def index_to_month(idx: F.Column) -> F.Column:
     return F.format_string("%04d%02d", F.floor(idx / F.lit(12)).cast("int"), (F.pmod(idx, F.lit(12)) + F.lit(1)).cast("int"))
 
 
-def forecast_station_demand(clean: DataFrame, stations: DataFrame | None = None, window_months: int = 12) -> DataFrame:
+def forecast_station_demand(clean: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     """Forecast each station's departures in the month after the last month with trips.
 
-    For every station, departures of the last ``window_months`` months
-    (months without departures count as 0, from the station's first active
-    month on) are fitted with a least-squares line, evaluated one month
-    ahead and floored at 0. Stations of the station list with no trips in
-    the window get 0. Missing months are handled in closed form, so no
+    For every station, the departures of all months (months without
+    departures count as 0, from the station's first active month on) are fitted with a least-squares line, evaluated one month
+    ahead and floored at 0. Stations of the station list without trips get 0. Missing months are handled in closed form, so no
     station x month grid is built.
     """
     per = clean.select(
         F.col("start_station_id").alias("station_id"), month_index(F.col("year_month")).alias("t")
     ).groupBy("station_id", "t").agg(F.count(F.lit(1)).cast("double").alias("y"))
+    # The small counts are stored once, so the trips are not cleaned again for each use.
+    ensure_checkpoint_dir(clean.sparkSession)
+    per = per.checkpoint()
     last = per.agg(F.max("t")).first()[0]
     if last is None:
         return clean.sparkSession.createDataFrame(
@@ -140,8 +142,8 @@ def forecast_station_demand(clean: DataFrame, stations: DataFrame | None = None,
         )
     last_t = F.lit(int(last))
     # Months are centred on the last month (x = t - last <= 0) for a well-conditioned fit.
-    windowed = per.where(F.col("t") > last_t - F.lit(window_months)).withColumn("x", (F.col("t") - last_t).cast("double"))
-    stats = windowed.groupBy("station_id").agg(
+    centred = per.withColumn("x", (F.col("t") - last_t).cast("double"))
+    stats = centred.groupBy("station_id").agg(
         F.min("x").alias("x0"),
         F.sum("y").alias("sy"),
         F.sum(F.col("y") * F.col("x")).alias("sxy"),

@@ -86,7 +86,7 @@ def report_job(spark: SparkSession, warehouse: str, months: Iterable[str]) -> li
 
 
 def month_fingerprints(listing: DataFrame) -> dict[str, str]:
-    """Per discovered month, a fingerprint of its landed files (count, bytes, latest write).
+    """Per discovered month, a fingerprint of its landed files (path, size and write time of each).
 
     A month whose fingerprint changed since a step finished must redo that step.
     """
@@ -96,9 +96,7 @@ def month_fingerprints(listing: DataFrame) -> dict[str, str]:
             F.concat_ws(
                 "|",
                 F.count(F.lit(1)).cast("string"),
-                F.sum("size_bytes").cast("string"),
-                F.max("modified_at").cast("string"),
-                F.array_join(F.array_sort(F.collect_list("path")), ","),
+                F.sum(F.xxhash64("path", "size_bytes", "modified_at").cast("decimal(38,0)")).cast("string"),
             ),
             256,
         ).alias("fingerprint")
@@ -171,7 +169,11 @@ def refresh_all_months(
         "kpis": lambda ms: kpi_job(spark, warehouse, ms),
         "report": lambda ms: report_job(spark, warehouse, ms),
     }
+    year = C.default_as_of_year() if as_of_year is None else as_of_year
+    landed = fingerprints
     for step in STEPS:
+        # Ages depend on the year, so another year redoes every step from cleaning on.
+        fingerprints = landed if step == "land" else {m: f"{fp}-{year}" for m, fp in landed.items()}
         todo = journal.pending(step, fingerprints)
         if todo:
             if stop_after_steps is not None and len(steps_run) >= stop_after_steps:

@@ -19,7 +19,7 @@ from cyclometrics.plans import jobs as J
 from cyclometrics.sources import landing as L
 from cyclometrics.sources import storage as S
 
-VALID_MONTH = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+VALID_MONTH = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 STATUS_INVALID = "invalid"
 STATUS_NO_DATA = "no_data"

@@ -6,9 +6,8 @@ returns a DataFrame; nothing is collected. Jobs that store tables write
 them to a fresh folder under the session's checkpoint root and return what
 they read back.
 
-Rider ages need an as-of year. Stored history must not change when it is
-recomputed later, so these jobs take it from the data: the year of the
-latest landed month (``as_of_year`` overrides it).
+Rider ages need an as-of year: ``as_of_year``, by default the year the job
+runs. Pass a fixed year to keep stored history stable.
 """
 
 from __future__ import annotations
@@ -45,33 +44,29 @@ DEFAULT_CHANGED_SINCE = _dt.datetime(2023, 6, 1)
 # ---------------------------------------------------------------- inputs
 
 
-def data_as_of_year(spark: SparkSession, root: str) -> int:
-    """Year of the latest landed trip-file month: a stable as-of year for rider ages."""
-    latest = L.discover_months(TB.trip_files(spark, root)).agg(F.max("year_month")).first()[0]
-    return int(latest[:4]) if latest and latest[:4].isdigit() else C.default_as_of_year()
-
-
-def _year(spark: SparkSession, root: str, as_of_year: int | None) -> int:
-    return as_of_year if as_of_year is not None else data_as_of_year(spark, root)
-
-
 def months(spark: SparkSession, root: str) -> DataFrame:
     """Months of the landing folder (trip file names)."""
     return L.discover_months(TB.trip_files(spark, root)).select("year_month")
 
 
-def all_months(spark: SparkSession, root: str) -> list[str]:
+def listed_months(spark: SparkSession, root: str) -> list[str]:
     return sorted(r[0] for r in months(spark, root).collect())
 
 
+def all_months(spark: SparkSession, root: str) -> list[str]:
+    """Every month that has landed lines or a listed trip file (the listing may lag behind the lines)."""
+    landed = TB.trip_rows(spark, root).select(X.month_of_file("source_file").alias("year_month"))
+    return sorted(r[0] for r in months(spark, root).union(landed).distinct().collect())
+
+
 def clean_lines(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
     """Clean, enriched lines keeping their line keys and raw times."""
-    return C.clean_lines(TB.trip_rows(spark, root), _year(spark, root, as_of_year))
+    return C.clean_lines(TB.trip_rows(spark, root), as_of_year)
 
 
 def clean_table(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
     """The clean trips computed from the landed lines, not stored."""
-    return C.clean_trips(TB.trip_rows(spark, root), _year(spark, root, as_of_year))
+    return C.clean_trips(TB.trip_rows(spark, root), as_of_year)
 
 
 # ---------------------------------------------------------------- per-line enrichments
@@ -114,8 +109,8 @@ def filter_duration(spark: SparkSession, root: str) -> DataFrame:
     return df.select("source_file", "line_no", C.stated_duration(df).alias("trip_duration"))
 
 
-def project_clean(spark: SparkSession, root: str) -> DataFrame:
-    return C.project_clean(clean_lines(spark, root))
+def project_clean(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
+    return C.project_clean(clean_lines(spark, root, as_of_year))
 
 
 def rejected_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -181,12 +176,15 @@ def monthly_kpis_wide(spark: SparkSession, root: str, as_of_year: int | None = N
 def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Store the KPI row of every discovered month and read it back in long form.
 
-    The rows are computed from the landed lines in one plan, written to the
-    KPI table partitioned by month_key (replacing only those months), and
-    returned as (year_month, kpi, text_value, number).
+    The landed lines are cleaned once, into the stored clean table, which the
+    KPI rows are computed from; they are written partitioned by month_key
+    (replacing only those months) and returned as (year_month, kpi,
+    text_value, number).
     """
     wh = S.new_work_dir(spark, "warehouse")
-    S.write_monthly_kpis(monthly_kpis_wide(spark, root), wh, all_months(spark, root))
+    ms = all_months(spark, root)
+    S.write_clean_trips(clean_table(spark, root), wh, ms)
+    J.kpi_job(spark, wh, listed_months(spark, root))
     return K.kpis_long(S.read_monthly_kpis(spark, wh))
 
 
@@ -344,49 +342,46 @@ def forecast_station_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_raw_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Load all landed lines into a raw table (twice: a reload leaves it unchanged) and read it back."""
+    """Load all landed lines into a raw table and read it back."""
     wh = S.new_work_dir(spark, "warehouse")
     ms = all_months(spark, root)
     lines = TB.trip_rows(spark, root)
     J.land_job(lines, wh, ms)
-    J.land_job(lines, wh, ms)
     return S.read_raw_lines(spark, wh).select(
         "year_month", "source_file", "line_no", *[c for c in S.RAW_TABLE_SCHEMA.fieldNames() if c not in ("year_month", "source_file", "line_no")]
     )
 
 
-def _cleaned_warehouse(spark: SparkSession, root: str) -> tuple[str, list[str]]:
+def _cleaned_warehouse(spark: SparkSession, root: str, as_of_year: int | None = None) -> tuple[str, list[str]]:
     wh = S.new_work_dir(spark, "warehouse")
     ms = all_months(spark, root)
     J.land_job(TB.trip_rows(spark, root), wh, ms)
-    J.clean_job(spark, wh, ms, _year(spark, root, None))
+    J.clean_job(spark, wh, ms, as_of_year)
     return wh, ms
 
 
-def clean_trips(spark: SparkSession, root: str) -> DataFrame:
+def clean_trips(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
     """Run the cleaning job for every month (landing, cleaning, storing) and read the clean table."""
-    wh, _ = _cleaned_warehouse(spark, root)
+    wh, _ = _cleaned_warehouse(spark, root, as_of_year)
     return S.read_clean_trips(spark, wh)
 
 
-def write_clean_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Store the clean trips of every month, twice (a rewrite changes nothing), and read them back."""
+def write_clean_trips(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
+    """Store the clean trips of every month and read them back."""
     wh = S.new_work_dir(spark, "warehouse")
     ms = all_months(spark, root)
-    clean = clean_table(spark, root)
-    S.write_clean_trips(clean, wh, ms)
-    S.write_clean_trips(clean, wh, ms)
+    S.write_clean_trips(clean_table(spark, root, as_of_year), wh, ms)
     return S.read_clean_trips(spark, wh)
 
 
-def scan_clean_trips(spark: SparkSession, root: str) -> DataFrame:
-    wh, _ = _cleaned_warehouse(spark, root)
+def scan_clean_trips(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
+    wh, _ = _cleaned_warehouse(spark, root, as_of_year)
     return S.read_clean_trips(spark, wh)
 
 
 def _kpi_warehouse(spark: SparkSession, root: str) -> str:
-    wh, ms = _cleaned_warehouse(spark, root)
-    J.kpi_job(spark, wh, ms)
+    wh, _ = _cleaned_warehouse(spark, root)
+    J.kpi_job(spark, wh, listed_months(spark, root))
     return wh
 
 
@@ -402,8 +397,7 @@ def scan_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def export_kpi_report(spark: SparkSession, root: str) -> DataFrame:
     wh = _kpi_warehouse(spark, root)
-    ms = all_months(spark, root)
-    J.report_job(spark, wh, ms)
+    ms = listed_months(spark, root)
     J.report_job(spark, wh, ms)
     return K.kpis_long(S.read_kpi_report(spark, wh), keep=["month_key"])
 
@@ -413,36 +407,32 @@ def _stored_kpis_long(spark: SparkSession, wh: str) -> DataFrame:
 
 
 def refresh_all_months(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
-    """The whole refresh, run twice on the same input (the second run changes nothing)."""
+    """The whole refresh, from landed lines to the KPI table and the CSV report."""
     wh = S.new_work_dir(spark, "warehouse")
-    year = _year(spark, root, as_of_year)
-    for _ in range(2):
-        J.refresh_all_months(spark, TB.trip_rows(spark, root), TB.trip_files(spark, root), wh, year)
+    J.refresh_all_months(spark, TB.trip_rows(spark, root), TB.trip_files(spark, root), wh, as_of_year)
     return _stored_kpis_long(spark, wh)
 
 
 def rerun_month(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     """Full refresh, then the clean and KPI jobs again for one month (by default the latest with trips)."""
     wh = S.new_work_dir(spark, "warehouse")
-    year = _year(spark, root, None)
     lines = TB.trip_rows(spark, root)
-    J.refresh_all_months(spark, lines, TB.trip_files(spark, root), wh, year)
+    J.refresh_all_months(spark, lines, TB.trip_files(spark, root), wh)
     if month is None:
         month = lines.select(X.month_of_file("source_file").alias("m")).agg(F.max("m")).first()[0]
-    J.rerun_month(spark, wh, month, lines, year)
+    J.rerun_month(spark, wh, month, lines)
     return _stored_kpis_long(spark, wh)
 
 
 def resume_after_stop(spark: SparkSession, root: str, stop_after_steps: int = 2) -> DataFrame:
     """A refresh stopped after some steps, then started again; the tables equal an uninterrupted run."""
     wh = S.new_work_dir(spark, "warehouse")
-    year = _year(spark, root, None)
     lines, listing = TB.trip_rows(spark, root), TB.trip_files(spark, root)
     try:
-        J.refresh_all_months(spark, lines, listing, wh, year, stop_after_steps=stop_after_steps)
+        J.refresh_all_months(spark, lines, listing, wh, stop_after_steps=stop_after_steps)
     except J.RefreshStopped:
         pass
-    J.refresh_all_months(spark, lines, listing, wh, year)
+    J.refresh_all_months(spark, lines, listing, wh)
     return _stored_kpis_long(spark, wh)
 
 

@@ -13,6 +13,7 @@ import glob
 import math
 import os
 from collections import Counter
+from functools import partial
 
 import duckdb
 import pytest
@@ -24,7 +25,7 @@ from cyclometrics.operators import kpis_sql as KS
 
 CASES = {
     "trip_distance": (run.trip_distance, CS.TRIP_DISTANCE_SQL),
-    "rider_age": (run.rider_age, CS.RIDER_AGE_SQL),
+    "rider_age": (partial(run.rider_age, as_of_year=2024), CS.RIDER_AGE_SQL),
     "rider_generation": (run.rider_generation, CS.RIDER_GENERATION_SQL),
     "hour_timeslot": (run.hour_timeslot, CS.HOUR_TIMESLOT_SQL),
     "timeslot_flags": (run.timeslot_flags, CS.TIMESLOT_FLAGS_SQL),
@@ -34,11 +35,11 @@ CASES = {
     "normalize_columns": (run.normalize_columns, CS.NORMALIZE_COLUMNS_SQL),
     "drop_incomplete": (run.drop_incomplete, CS.DROP_INCOMPLETE_SQL),
     "filter_duration": (run.filter_duration, CS.FILTER_DURATION_SQL),
-    "project_clean": (run.project_clean, CS.PROJECT_CLEAN_SQL),
+    "project_clean": (partial(run.project_clean, as_of_year=2024), CS.PROJECT_CLEAN_SQL),
     "rejected_trips": (run.rejected_trips, CS.REJECTED_TRIPS_SQL),
     "land_raw_trips": (run.land_raw_trips, CS.LAND_RAW_TRIPS_SQL),
-    "clean_trips": (run.clean_trips, CS.CLEAN_TRIPS_SQL),
-    "write_clean_trips": (run.write_clean_trips, CS.CLEAN_TRIPS_SQL),
+    "clean_trips": (partial(run.clean_trips, as_of_year=2024), CS.CLEAN_TRIPS_SQL),
+    "write_clean_trips": (partial(run.write_clean_trips, as_of_year=2024), CS.CLEAN_TRIPS_SQL),
     "monthly_kpis": (run.monthly_kpis, KS.MONTHLY_KPIS_SQL),
     "write_monthly_kpis": (run.write_monthly_kpis, KS.STORED_KPIS_LONG_SQL),
     "export_kpi_report": (run.export_kpi_report, KS.STORED_KPIS_LONG_SQL),
