@@ -32,9 +32,9 @@ from cyclometrics.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of text or ids whose distinct pieces are looked up together.
-BYTES_AT_ONCE = 3_000_000
+BYTES_AT_ONCE = 1_000_000
 #: Entries that each memo of a Python worker holds between batches.
-REMEMBERED = 250_000
+REMEMBERED = 300_000
 #: Pieces in one recursive query.
 WORDS_AT_ONCE = 25_000
 #: A longer piece is first cut where no token of the vocabulary can reach across.
@@ -221,11 +221,15 @@ def translated(column: pa.Array, translate) -> pa.Array:
     return pa.concat_arrays(done).cast(pa.binary())
 
 
-def _mapped(source: str, target: str, vocabulary: bytes, pattern: str, method: str):
+def _mapped(source: str, vocabulary: bytes, pattern: str, **steps: str):
+    """Task: add a column for each step, made by that method of the codec from the column before."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = translated(batch.column(source), getattr(codec(vocabulary, pattern), method))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), values], names=["row", target])
+            columns = [batch.column(source)]
+            for method in steps.values():
+                columns.append(translated(columns[-1], getattr(codec(vocabulary, pattern), method)))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *columns[1:]], names=["row", *steps])
 
     return run
 
@@ -243,7 +247,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, text_col: str = "text", pat
     (such as one letter repeated) takes n steps over n rows.
     """
     own = packed(docs, keep, text=text_col)
-    run = _mapped("text", "ids", vocabulary, pattern, "encode")
+    run = _mapped("text", vocabulary, pattern, ids="encode")
     return unpacked(own.mapInArrow(run, f"row {own.schema['row'].dataType.simpleString()}, ids binary"), ["ids"])
 
 
@@ -254,7 +258,7 @@ def decode_ids(docs: DataFrame, vocabulary: bytes, ids_col: str = "ids", pattern
     named ``decoded`` is replaced.
     """
     own = packed(docs, keep, ids=ids_col)
-    run = _mapped("ids", "decoded", vocabulary, pattern, "decode")
+    run = _mapped("ids", vocabulary, pattern, decoded="decode")
     return unpacked(own.mapInArrow(run, f"row {own.schema['row'].dataType.simpleString()}, decoded binary"), ["decoded"])
 
 
@@ -265,8 +269,11 @@ def document_vocabulary(path: str | None = None) -> bytes:
 
 def token_digests(docs: DataFrame, vocabulary: bytes, keep_ids: bool = False) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document, and the ids themselves if wanted."""
-    encoded = encode_texts(docs, vocabulary, keep=["doc_id"])
-    decoded = decode_ids(encoded, vocabulary)
+    own = packed(docs, ["doc_id"], text="text")
+    # Both directions in one pass, so that each task needs one codec.
+    run = _mapped("text", vocabulary, PATTERN, ids="encode", decoded="decode")
+    decoded = own.mapInArrow(run, f"row {own.schema['row'].dataType.simpleString()}, ids binary, decoded binary")
+    decoded = unpacked(decoded, ["ids", "decoded"])
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
     return decoded.select("doc_id", n_tokens.alias("n_tokens"), *digests, *["ids"] * keep_ids)
