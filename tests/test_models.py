@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cyclometrics.operators import cleaning as C
@@ -54,10 +54,9 @@ def test_scores_every_line_and_beats_majority_on_holdout(labelled_lines):
 def test_native_scoring_equals_model_transform(labelled_lines):
     scores, model = M.predict_user_type(labelled_lines)
     feats, names = M.user_type_features(labelled_lines)
-    vec = VectorAssembler(inputCols=names, outputCol="features").transform(feats)
     ref = {
-        (r["source_file"], r["line_no"]): float(r["probability"][1])
-        for r in model.transform(vec).select("source_file", "line_no", "probability").collect()
+        (r["source_file"], r["line_no"]): float(model.predictProbability(Vectors.dense([r[n] for n in names]))[1])
+        for r in feats.collect()
     }
     for r in scores.collect():
         assert r["customer_probability"] == pytest.approx(ref[(r["source_file"], r["line_no"])], abs=1e-9)
