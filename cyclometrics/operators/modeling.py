@@ -26,6 +26,9 @@ GENERATION_LEVELS = [-1, 0, 1, 2, 3, 4, 5]
 GENDER_LEVELS = [0, 1, 2]
 HOURS = list(range(24))
 
+#: Labelled lines that the classifier learns from.
+TRAINING_ROWS = 1_000_000
+
 
 def user_type_features(lines: DataFrame) -> tuple[DataFrame, list[str]]:
     """Numeric features of each clean line for the user-type classifier, and their names.
@@ -76,9 +79,14 @@ def logistic_margin(names: list[str], coefficients: list[float], intercept: floa
     return expr
 
 
-def predict_user_type(lines: DataFrame, holdout_fraction: float = 0.2, max_iter: int = 25, reg: float = 0.001):
+def predict_user_type(
+    lines: DataFrame, holdout_fraction: float = 0.2, max_iter: int = 25, reg: float = 0.001, training_rows: int = TRAINING_ROWS
+):
     """Train on labelled lines outside the hold-out; score every clean line.
 
+    About ``training_rows`` of the labelled lines are learned from, chosen by
+    a hash of their key, however many there are.
+
     Training is Spark ML's distributed logistic regression (it standardises
     features internally and reports coefficients on the original scale).
     Scoring applies the fitted coefficients as a native expression, so it
@@ -92,7 +100,10 @@ def predict_user_type(lines: DataFrame, holdout_fraction: float = 0.2, max_iter:
     labelled = feats.where(F.col("user_type").isin(SUBSCRIBER, CUSTOMER)).withColumn(
         "label", (F.col("user_type") == F.lit(CUSTOMER)).cast("double")
     )
-    train = VectorAssembler(inputCols=names, outputCol="features").transform(labelled.where(~F.col("holdout")))
+    known = lines.where(F.col("user_type").isin(SUBSCRIBER, CUSTOMER) & ~is_holdout(["source_file", "line_no"], holdout_fraction))
+    share = min(1.0, training_rows / max(known.count(), 1))
+    drawn = F.pmod(F.xxhash64("source_file", "line_no", F.lit("training")), F.lit(1 << 30)) < int(share * (1 << 30))
+    train = VectorAssembler(inputCols=names, outputCol="features").transform(labelled.where(~F.col("holdout") & drawn))
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg).fit(train)
     margin = logistic_margin(names, model.coefficients.toArray().tolist(), model.intercept)
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from cyclometrics.functions import expressions as X
 from cyclometrics.operators import cleaning as C
 from cyclometrics.operators.kpis import monthly_kpis
+from cyclometrics.sources import csv_files as CF
 from cyclometrics.sources import landing as L
 from cyclometrics.sources import storage as S
 
@@ -189,6 +190,21 @@ def refresh_all_months(
     return RefreshResult(sorted(fingerprints), steps_run)
 
 
+def refresh_folder(spark: SparkSession, landing: str, warehouse: str, as_of_year: int | None = None) -> RefreshResult:
+    """Refresh all tables from a folder of monthly CSV files, each with its own column order.
+
+    Only files of months that are new or changed since they were landed are
+    opened. The listing is taken once, so a file that arrives meanwhile waits
+    for the next refresh.
+    """
+    listing = L.list_landing(spark, landing)
+    changed = Journal(spark, warehouse).load().pending("land", month_fingerprints(listing))
+    paths = L.trip_file_listing(listing).where(F.col("year_month").isin(changed)).select("path")
+    files = L.header_lines(spark, sorted(r["path"] for r in paths.collect()))
+    lines = CF.as_landed_lines(CF.scan_trips_csv(spark, files))
+    return refresh_all_months(spark, lines, listing, warehouse, as_of_year)
+
+
 def rerun_month(
     spark: SparkSession, warehouse: str, month: str, lines: DataFrame, as_of_year: int | None = None
 ) -> None:

@@ -8,7 +8,9 @@ file contents.
 
 from __future__ import annotations
 
+import csv
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ def list_landing(spark: SparkSession, root: str, pattern: str = "*") -> DataFram
     """List every file under ``root`` with its size and last write time.
 
     Only ``path``, ``length`` and ``modificationTime`` are selected, so the
-    binary file source never opens the files. ``header_line`` is left null.
+    binary file source never opens the files. ``header_line`` is left null; ``header_lines`` reads them for the
+    files that are to be read.
     """
     files = (
         spark.read.format("binaryFile")
@@ -39,6 +42,23 @@ def list_landing(spark: SparkSession, root: str, pattern: str = "*") -> DataFram
     )
 
 
+def header_line(spark: SparkSession, path: str) -> str | None:
+    """The header line of a trip file, without quotes; None for an empty file or one that begins with data.
+
+    Only the beginning of the file is read. No column is named by a number,
+    and every trip line holds some, which tells the two apart.
+    """
+    line = spark.read.text(path).first()
+    names = next(csv.reader([line[0]]), []) if line else []
+    return ",".join(names) if names and not any(n.strip().isdigit() for n in names) else None
+
+
+def header_lines(spark: SparkSession, paths: list[str], at_once: int = 8) -> list[tuple[str, str | None]]:
+    """(path, header line) of each file, read ``at_once`` files at a time."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(zip(paths, pool.map(lambda path: header_line(spark, path), paths)))
+
+
 def trip_file_listing(listing: DataFrame) -> DataFrame:
     """Only monthly trip files (names starting with six digits), with their month."""
     return listing.where(X.is_trip_file_name("file_name")).withColumn(
