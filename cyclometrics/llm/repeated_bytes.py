@@ -131,8 +131,9 @@ def repeated_windows(strings: list[bytes], leads: np.ndarray, width: int) -> lis
         first = (leads + phase) % block
         counts = np.maximum(sizes - first, 0) // block
         number = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
-        names, symbols = np.unique(hashes[np.repeat(base + first, counts) + number * block], return_inverse=True)
-        who, starts = repeated_starts(symbols.astype(np.uint16 if len(names) < 0xFFFF else np.uint32), counts, BLOCKS)
+        coded = pa.array(hashes[np.repeat(base + first, counts) + number * block]).dictionary_encode()
+        kind = np.uint16 if len(coded.dictionary) < 0xFFFF else np.uint32
+        who, starts = repeated_starts(coded.indices.to_numpy().astype(kind), counts, BLOCKS)
         found.append((who, first[who] + starts * block))
     who, starts = (np.concatenate(x) for x in zip(*found))
     order = np.lexsort((starts, who))

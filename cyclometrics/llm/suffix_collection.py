@@ -63,21 +63,25 @@ def repeated_starts(symbols: np.ndarray, sizes: np.ndarray, width: int) -> tuple
         who, places = who[alive], places[alive]
         # A stable sort of the transform lists the suffixes that have a symbol in front, by that symbol and then by themselves.
         order = np.argsort(bwt, kind="stable")
-        growing = np.zeros(len(bwt), bool)
-        growing[places] = True
-        new = np.flatnonzero(growing[order])
-        by_place = np.argsort(places)
-        who = who[by_place][np.searchsorted(places[by_place], order[new])]
+        growing = np.full(len(bwt), -1)
+        growing[places] = who
+        growing = growing[order]
+        new = np.flatnonzero(growing >= 0)
+        who = growing[new]
         # New suffixes and those right after them have a new neighbour.
         total = before.size + len(new) - count
-        touched = np.union1d(new, new + 1)
-        touched = touched[touched < total][::-1]
+        touched = np.zeros(total + 1, bool)
+        touched[new] = touched[new + 1] = True
+        touched = np.flatnonzero(touched[:total])[::-1]
         own, previous = order[touched], order[touched - 1]
         alike = (touched > 0) & (bwt[own] == bwt[previous])
-        common = np.zeros(len(touched), np.int32)
-        if alike.any():
-            bounds = np.stack([previous[alike] + 1, own[alike] + 1], axis=1).ravel()
-            common[alike] = np.minimum(np.minimum.reduceat(np.append(lengths, 0), bounds)[::2] + 1, width)
+        common = alike.astype(np.int32)
+        # The least length between two suffixes counts; mostly it is zero, which the place of the last zero tells.
+        last_zero = np.maximum.accumulate(np.where(lengths == 0, np.arange(len(lengths)), -1))
+        deeper = alike & (last_zero[own] <= previous)
+        if deeper.any():
+            bounds = np.stack([previous[deeper] + 1, own[deeper] + 1], axis=1).ravel()
+            common[deeper] = np.minimum(np.minimum.reduceat(np.append(lengths, 0), bounds)[::2] + 1, width)
         places = count + new
         stays = np.ones(count + total, bool)
         stays[places] = False
