@@ -6,13 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclometrics.sources.storage import new_work_dir
 
 #: Bytes of text that one vectorised step works on; a longer text is a step of its own.
 STEP_BYTES = 1_000_000
+#: Letters of scripts without spaces between words, as ranges of a regular expression.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
 
 
 def column(name: str):
@@ -20,6 +22,12 @@ def column(name: str):
     return F.col(f"`{name.replace('`', '``')}`")
 
 
+def spaced_letters(text: Column) -> Column:
+    """The text with blanks around each letter of scripts that put none between words (Chinese, Japanese, Thai, Lao, Khmer, Burmese)."""
+    # The outer range rules out most letters of other scripts with one comparison.
+    return F.regexp_replace(text, f"([\\u0E00-\\x{{3FFFF}}&&[{UNSPACED}]])", " $1 ")
+
+
 def packed(df: DataFrame, keep: list[str] | None = None, **needed: str) -> DataFrame:
     """The needed columns under the operator's own names, and those to keep (all by default) in one struct ``row``.
 
