@@ -4,7 +4,10 @@ Of all runs of ``RUN`` consecutive words, those are anchors whose smallest
 pair of neighbouring words (by hash) is the first or the last one. Whether a
 run is an anchor depends on its own words alone, so two texts that share a
 passage share its anchors, wherever the passage stands. A fingerprint holds
-the anchors with the smallest hashes.
+all anchors in text order.
+
+Texts with few words, or with very long ones, are read letter by letter
+instead, so that they too have anchors that survive an edit.
 """
 
 from __future__ import annotations
@@ -13,18 +16,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cyclometrics.llm.array_columns import let, positions
+from cyclometrics.llm.common import spaced_letters
 
 #: Words in a run, and pairs of neighbouring words in it.
 RUN = 6
 PAIRS = RUN - 1
-#: Anchors that a fingerprint keeps.
-KEPT = 64
+#: A text with fewer words than this, or with more letters a word, is read letter by letter.
+LEAST_WORDS = 50
+MOST_LETTERS = 20
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(spaced_letters(F.coalesce(text, F.lit(""))), r"\s+"), "")
+
 
+def by_letter(text: Column) -> Column:
+    """Whether a text has too few words, for itself or for its length, to be told by runs of words."""
+    n = F.size(_words(text))
+    return let(n, lambda n: (n < LEAST_WORDS) | (F.char_length(F.coalesce(text, F.lit(""))) > n * MOST_LETTERS))
 
-def _pairs(text: Column) -> Column:
+
+def _pairs(units: Column) -> Column:
     """Hashes of neighbouring words; the last word has no neighbour, and its entry belongs to no run."""
-    words = F.split(F.coalesce(text, F.lit("")), " ")
-    return let(words, lambda w: F.transform(w, lambda own, i: F.xxhash64(own, F.get(w, i + 1))))
+    return let(units, lambda w: F.transform(w, lambda own, i: F.xxhash64(own, F.get(w, i + 1))))
 
 
 def _starts(pairs: Column) -> Column:
@@ -42,30 +56,57 @@ def _run_hash(pairs: Column, i: Column) -> Column:
     return F.xxhash64(*[F.get(pairs, i + k) for k in range(0, PAIRS, 2)])
 
 
-def anchors(text: Column) -> Column:
+def anchors(text: Column, letters: Column | None = None) -> Column:
     """Anchors of a text in their order, as structs of the run's ``hash`` and the ``word`` it starts at.
 
-    Words are separated by single spaces. A null or short text may have none.
+    Where ``letters`` is true, each letter counts as a word. A text without any
+    anchor has one for the whole of it.
     """
-    return let(_pairs(text), lambda p: F.transform(_starts(p), lambda i: F.struct(_run_hash(p, i).alias("hash"), i.alias("word"))))
+    units = _words(text)
+    if letters is not None:
+        units = F.when(letters, F.split(F.coalesce(text, F.lit("")), "")).otherwise(units)
+    found = let(_pairs(units), lambda p: F.transform(_starts(p), lambda i: F.struct(_run_hash(p, i).alias("hash"), i.alias("word"))))
+    whole = F.array(F.struct(F.xxhash64(F.coalesce(text, F.lit(""))).alias("hash"), F.lit(0).alias("word")))
+    return let(found, lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
+
+
+def fingerprint(of_anchors: Column) -> Column:
+    """Anchors as text: eight hexadecimal digits for each, in text order."""
+    return F.array_join(F.transform(of_anchors, lambda a: F.lower(F.lpad(F.hex(F.shiftrightunsigned(a["hash"], 32)), 8, "0"))), "")
 
 
-def sketch(text: Column) -> Column:
-    """The smallest distinct anchor hashes of a text, in order; the hash of the whole text if it has no anchors."""
-    hashes = let(_pairs(text), lambda p: F.transform(_starts(p), lambda i: _run_hash(p, i)))
-    least = F.slice(F.array_sort(F.array_distinct(hashes)), 1, KEPT)
-    return let(least, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(F.coalesce(text, F.lit(""))))))
+def _stretches(of_anchors: Column, side: int) -> Column:
+    """For each anchor the number of words from its start to the next anchor, at most a run."""
 
+    def words(a: Column, i: Column) -> Column:
+        return F.least(F.coalesce(F.get(of_anchors, i + 1)["word"] - a["word"], F.lit(RUN)), F.lit(RUN)).cast("long")
 
-def fingerprint(of_sketch: Column) -> Column:
-    """A sketch as text: eight hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(of_sketch, lambda h: F.lower(F.lpad(F.hex(F.shiftrightunsigned(h, 32)), 8, "0"))), "")
+    return F.transform(of_anchors, lambda a, i: F.struct(a["hash"].alias("hash"), F.lit(side).alias("side"), words(a, i).alias("words")))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors of two texts, from their sketches (0 to 1)."""
-    least = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
-    return let(least, lambda u: F.size(F.array_intersect(F.array_intersect(u, a), b)) / F.size(u))
+    """Share of two texts' words that lie in passages of both (0 to 1), from all of their anchors.
+
+    Both must be read alike, by word or by letter. Anchors of both texts are
+    sorted by hash, so equal ones meet without comparing each with each.
+    """
+    none = F.lit(0).cast("long")
+
+    def state(value: Column, in_a: Column, in_b: Column, common: Column, total: Column) -> Column:
+        return F.struct(value.alias("hash"), in_a.alias("a"), in_b.alias("b"), common.alias("common"), total.alias("total"))
+
+    def common(s: Column) -> Column:
+        return s["common"] + F.when((s["a"] > 0) & (s["b"] > 0), s["a"] + s["b"]).otherwise(none)
+
+    def add(s: Column, x: Column) -> Column:
+        in_a, in_b = (F.when(x["side"] == side, x["words"]).otherwise(none) for side in (0, 1))
+        total = s["total"] + x["words"]
+        same = state(s["hash"], s["a"] + in_a, s["b"] + in_b, s["common"], total)
+        return F.when(s["hash"] == x["hash"], same).otherwise(state(x["hash"], in_a, in_b, common(s), total))
+
+    both = F.sort_array(F.concat(let(a, lambda x: _stretches(x, 0)), let(b, lambda x: _stretches(x, 1))))
+    # Common words count once in the whole, though both texts have them.
+    return F.aggregate(both, state(none, none, none, none, none), add, lambda s: common(s) / (2 * s["total"] - common(s)))
 
 
 def matched_words(a: Column, b: Column) -> Column:

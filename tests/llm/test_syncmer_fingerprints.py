@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cyclometrics.llm.syncmer_fingerprints import PAIRS, RUN, anchors, fingerprint, likeness, matched_words, sketch
+from cyclometrics.llm.syncmer_fingerprints import PAIRS, RUN, anchors, by_letter, fingerprint, likeness, matched_words
 
 
 def words(n, seed):
@@ -32,13 +32,40 @@ def test_shared_passages_are_matched_by_position(spark):
     assert len(found) > 5 and all(m.b - m.a == 25 and m.a >= 30 for m in found)
 
 
+def compared(spark, pairs):
+    """Likeness and both fingerprints of each pair of texts, read by letter if one of the two has to be."""
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
+    df = df.withColumn("letters", by_letter(F.col("a")) | by_letter(F.col("b")))
+    df = df.withColumns({"x": anchors(F.col("a"), F.col("letters")), "y": anchors(F.col("b"), F.col("letters"))})
+    return df.select("i", likeness(F.col("x"), F.col("y")).alias("l"), fingerprint(F.col("x")).alias("f"), fingerprint(F.col("y")).alias("g"), F.size("x").alias("n")).orderBy("i").collect()
+
+
 def test_likeness(spark):
     base, other = words(900, 7), words(900, 8)
     pairs = [(base, base), (base, base[:600] + other[:300]), (base, other), (base[:3], base[:3]), (base[:3], base[:4]), ([], []), ([], base)]
-    rows = [(i, " ".join(a) if a else None, " ".join(b)) for i, (a, b) in enumerate(pairs)]
-    df = spark.createDataFrame(rows, "i int, a string, b string").withColumns({"x": sketch(F.col("a")), "y": sketch(F.col("b"))})
-    got = df.select("i", likeness(F.col("x"), F.col("y")).alias("l"), fingerprint(F.col("x")).alias("f"), fingerprint(F.col("y")).alias("g")).orderBy("i").collect()
-    assert [got[i].l for i in (0, 2, 3, 4, 5, 6)] == [1, 0, 1, 0, 1, 0]
-    assert 0.3 < got[1].l < 0.7
+    got = compared(spark, [(" ".join(a) if a else None, " ".join(b)) for a, b in pairs])
+    assert [got[i].l for i in (0, 2, 3, 5, 6)] == [1, 0, 1, 1, 0]
+    assert 0.45 < got[1].l < 0.55 and 0 < got[4].l < 1
     assert [r.f == r.g for r in got] == [True, False, False, True, False, True, False]
-    assert len(got[0].f) == 8 * 64
+    assert len(got[0].f) == 8 * got[0].n and got[0].n > 300
+
+
+def test_a_small_change_or_common_passage_shows_in_long_texts(spark):
+    a, b = words(5000, 9), words(5000, 10)
+    changed, sharing = a[:4000] + ["changed"] + a[4001:], b[:2500] + a[700:740] + b[2500:]
+    got = compared(spark, [(" ".join(a), " ".join(changed)), (" ".join(a), " ".join(sharing))])
+    assert 0.99 < got[0].l < 1 and got[0].f != got[0].g
+    assert 0.002 < got[1].l < 0.006
+
+
+def test_short_texts_and_texts_without_spaces_survive_an_edit(spark):
+    rng = random.Random(11)
+    chinese = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(600))
+    joined, lines = "".join(words(200, 12)), words(300, 13)
+    pairs = [
+        ("the harbour bridge opens again next spring", "the harbour bridge opens again on monday"),
+        (chinese, chinese[:400] + chinese[:200][::-1]),
+        (joined, joined[:600] + joined[:300][::-1]),
+        ("\n".join(lines), "\t".join(lines[:200] + words(100, 14))),
+    ]
+    assert all(0.35 < r.l < 0.85 for r in compared(spark, pairs))
