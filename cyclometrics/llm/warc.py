@@ -1,7 +1,7 @@
 """WARC archives of web pages, and their records read back as a table of chunks.
 
 Writing: every task streams its pages into archives of its own in a shared
-folder, each record a gzip member. A payload is stored once, by the page with
+folder, each record a gzip member that is compressed piece by piece. A payload is stored once, by the page with
 the smallest id; other pages with the same payload become revisit records. A
 repeated or lost task writes new files, and only the files that the manifest
 names are part of the archive.
@@ -19,6 +19,7 @@ import gzip
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
@@ -59,23 +60,27 @@ def _page(name: str | None) -> int | None:
     return int(number[1]) if number else None
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, sha1: bytes, refers_to: int | None) -> bytes:
-    """One WARC record: a response with its payload, or a revisit of the page ``refers_to`` without it."""
+def record(page_id: int | None, url: str | None, payload: bytes | pa.Buffer, sha1: bytes, refers_to: int | None) -> Iterator[bytes | memoryview]:
+    """The pieces of one WARC record: a response with its payload, or a revisit of the page ``refers_to`` without it."""
+    payload = memoryview(payload)
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    block = http + (payload if refers_to is None else b"")
+    stored = payload if refers_to is None else payload[:0]
     header = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": _name(page_id),
         "WARC-Target-URI": re.sub(r"\s", "%20", url or ""),
         "WARC-Payload-Digest": "sha1:" + digest(sha1),
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": str(len(block)),
+        "Content-Length": str(len(http) + len(stored)),
     }
     if refers_to is not None:
         header["WARC-Refers-To"] = _name(refers_to)
         header["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     lines = "".join(f"{k}: {v}\r\n" for k, v in header.items())
-    return b"WARC/1.1\r\n" + lines.encode("utf-8", "surrogatepass") + b"\r\n" + block + b"\r\n\r\n"
+    yield b"WARC/1.1\r\n" + lines.encode("utf-8", "surrogatepass") + b"\r\n" + http
+    for start in range(0, len(stored), CHUNK_BYTES):
+        yield stored[start : start + CHUNK_BYTES]
+    yield b"\r\n\r\n"
 
 
 def _write(folder: str, archive_bytes: int):
@@ -83,13 +88,17 @@ def _write(folder: str, archive_bytes: int):
         out, path, count, written = None, "", 0, []
         for batch in batches:
             for i in range(batch.num_rows):
-                page_id, url, html, sha1, first = (batch.column(c)[i].as_py() for c in ("page_id", "url", "html", "sha1", "first"))
+                page_id, url, sha1, first = (batch.column(c)[i].as_py() for c in ("page_id", "url", "sha1", "first"))
                 if out is None:
                     path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
                     system, name = _file(path)
                     out, count = system.open_output_stream(name, compression=None), 0
                 refers_to = None if page_id == first else first
-                out.write(gzip.compress(record(page_id, url, html, bytes.fromhex(sha1), refers_to), 6))
+                member = zlib.compressobj(6, wbits=zlib.MAX_WBITS | 16)
+                for piece in record(page_id, url, batch.column("html")[i].as_buffer(), bytes.fromhex(sha1), refers_to):
+                    if packed := member.compress(piece):
+                        out.write(packed)
+                out.write(member.flush())
                 count += 1
                 if out.tell() >= archive_bytes:
                     out.close()

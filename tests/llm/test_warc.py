@@ -4,10 +4,13 @@ import base64
 import gzip
 import hashlib
 import io
+import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from cyclometrics.llm.warc import read_records, read_warc, record, write_warc
+from cyclometrics.llm.warc import ARCHIVE_BYTES, _write, read_records, read_warc, record, write_warc
 
 
 def sha1(data):
@@ -36,8 +39,22 @@ def test_round_trip_with_revisits_and_long_payloads(spark, tmp_path):
         assert payloads[(page, kind, c.refers_to)] == (expected if kind == "response" else b"")
 
 
+def test_writing_a_long_page_makes_no_copy_of_it(tmp_path):
+    page = random.Random(1).randbytes(16 << 20)
+    batch = pa.RecordBatch.from_pydict({"page_id": [1], "url": ["u"], "html": [page], "sha1": [sha1(page).hex()], "first": [1]})
+    tracemalloc.start()
+    try:
+        (manifest,) = _write(str(tmp_path), ARCHIVE_BYTES)([batch])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < len(page) / 2
+    with gzip.open(manifest["archive"][0].as_py()) as stream:
+        assert b"".join(r[5] for r in read_records(stream)) == page
+
+
 def test_truncated_archive_fails():
-    data = record(1, "u", b"0123456789", sha1(b"0123456789"), None)
+    data = b"".join(record(1, "u", b"0123456789", sha1(b"0123456789"), None))
     assert len(list(read_records(io.BytesIO(data)))) == 1
     with pytest.raises(EOFError):
         list(read_records(io.BytesIO(data[:-9])))
