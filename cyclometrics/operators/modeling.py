@@ -137,12 +137,13 @@ def forecast_station_demand(clean: DataFrame, stations: DataFrame | None = None)
 
     For every station, the departures of all months (months without
     departures count as 0, from the station's first active month on) are fitted with a least-squares line, evaluated one month
-    ahead and floored at 0. Stations of the station list without trips get 0. Missing months are handled in closed form, so no
+    ahead and floored at 0. Stations where trips only end, and those of the station list without trips, get 0. Missing months are handled in closed form, so no
     station x month grid is built.
     """
-    per = clean.select(
-        F.col("start_station_id").alias("station_id"), month_index(F.col("year_month")).alias("t")
-    ).groupBy("station_id", "t").agg(F.count(F.lit(1)).cast("double").alias("y"))
+    ends = [F.struct(F.col("start_station_id").alias("station_id"), F.lit(1.0).alias("y"))]
+    if "end_station_id" in clean.columns:
+        ends.append(F.struct(F.col("end_station_id").alias("station_id"), F.lit(0.0).alias("y")))
+    per = clean.select(month_index(F.col("year_month")).alias("t"), F.inline(F.array(*ends))).groupBy("station_id", "t").agg(F.sum("y").alias("y"))
     # The small counts are stored once, so the trips are not cleaned again for each use.
     ensure_checkpoint_dir(clean.sparkSession)
     per = per.checkpoint()
@@ -153,7 +154,7 @@ def forecast_station_demand(clean: DataFrame, stations: DataFrame | None = None)
         )
     last_t = F.lit(int(last))
     # Months are centred on the last month (x = t - last <= 0) for a well-conditioned fit.
-    centred = per.withColumn("x", (F.col("t") - last_t).cast("double"))
+    centred = per.where("y > 0").withColumn("x", (F.col("t") - last_t).cast("double"))
     stats = centred.groupBy("station_id").agg(
         F.min("x").alias("x0"),
         F.sum("y").alias("sy"),
@@ -176,17 +177,19 @@ def forecast_station_demand(clean: DataFrame, stations: DataFrame | None = None)
         m.cast("int").alias("months_used"),
         F.col("last_departures").cast("long").alias("last_departures"),
     )
+    known = per.select("station_id")
     if stations is not None:
-        missing = (
-            stations.select("station_id")
-            .join(out.select("station_id"), "station_id", "left_anti")
-            .select(
-                "station_id",
-                index_to_month(last_t + F.lit(1)).alias("forecast_month"),
-                F.lit(0.0).alias("forecast_departures"),
-                F.lit(0).alias("months_used"),
-                F.lit(0).cast("long").alias("last_departures"),
-            )
+        known = known.unionByName(stations.select("station_id"))
+    missing = (
+        known.where("station_id IS NOT NULL")
+        .distinct()
+        .join(out.select("station_id"), "station_id", "left_anti")
+        .select(
+            "station_id",
+            index_to_month(last_t + F.lit(1)).alias("forecast_month"),
+            F.lit(0.0).alias("forecast_departures"),
+            F.lit(0).alias("months_used"),
+            F.lit(0).cast("long").alias("last_departures"),
         )
-        out = out.unionByName(missing)
-    return out
+    )
+    return out.unionByName(missing)

@@ -62,6 +62,14 @@ def test_native_scoring_equals_model_transform(labelled_lines):
         assert r["customer_probability"] == pytest.approx(ref[(r["source_file"], r["line_no"])], abs=1e-9)
 
 
+def test_forecast_has_stations_where_trips_only_end(spark):
+    trips = spark.createDataFrame([("1", "7", "202101"), ("1", "1", "202102"), ("1", None, "202102")], "start_station_id string, end_station_id string, year_month string")
+    got = {r.station_id: r for r in M.forecast_station_demand(trips).collect()}
+    assert set(got) == {"1", "7"}
+    assert (got["7"].forecast_departures, got["7"].months_used, got["7"].forecast_month) == (0.0, 0, "202103")
+    assert got["1"].forecast_departures == pytest.approx(3)
+
+
 def test_forecast_matches_least_squares(spark):
     rnd = random.Random(5)
     rows = []
