@@ -59,6 +59,31 @@ def kpis_by_district(clean: DataFrame, stations: DataFrame) -> DataFrame:
     return rounded.select("year_month", "district", "trips", "avg_trip_duration", "avg_trip_distance")
 
 
+def kpi_cube(clean: DataFrame, stations: DataFrame) -> DataFrame:
+    """Trips, bikes and rounded averages by month, start district and user type, with every subtotal.
+
+    A dimension that is summed over is null and its ``all_`` flag true, which
+    tells it from trips without a district. Trips are first summed up per bike,
+    so the eight combinations are built from those sums and not from the trips.
+    """
+    districts = stations.select(F.col("station_id").alias("start_station_id"), "district")
+    per_bike = (
+        clean.join(districts, "start_station_id", "left")
+        .groupBy("year_month", "district", "user_type", "bike_id")
+        .agg(F.count("*").alias("n"), F.sum("trip_duration").alias("s"), F.sum(F.col("station_distance").cast("double")).alias("km"))
+    )
+    flags = {"all_months": "year_month", "all_districts": "district", "all_user_types": "user_type"}
+    sums = per_bike.cube("year_month", "district", "user_type").agg(
+        *[(F.grouping(c) == 1).alias(flag) for flag, c in flags.items()],
+        F.sum("n").alias("trips"),
+        F.countDistinct("bike_id").alias("bikes"),
+        (F.sum("s") / F.sum("n") / F.lit(60.0)).alias("m"),
+        (F.sum("km") / F.sum("n")).alias("d"),
+    )
+    rounded = X.with_round2(sums, {"avg_trip_duration": F.col("m"), "avg_trip_distance": F.col("d")})
+    return rounded.select("year_month", "district", "user_type", *flags, "trips", "bikes", "avg_trip_duration", "avg_trip_distance")
+
+
 def station_balance(clean: DataFrame) -> DataFrame:
     """Departures, arrivals and net inflow per month and station id, for rebalancing."""
     moves = clean.select(

@@ -12,7 +12,8 @@ partitions, so every job is safe to rerun:
 ``refresh_all_months`` chains them for every discovered month and records
 each finished step per month in a journal, keyed by a fingerprint of the
 month's landed files. A refresh that was stopped resumes from the journal:
-finished steps of unchanged months are skipped, everything else is redone,
+finished steps of unchanged months are skipped, everything else is redone
+(also when files or the year of ages go back to an earlier state),
 and since every write replaces whole month partitions no row can appear
 twice.
 """
@@ -37,6 +38,8 @@ from cyclometrics.sources import storage as S
 
 JOURNAL_DIR = "journal"
 STEPS = ("land", "clean", "kpis", "report")
+#: Stands in the journal for a month whose files have all been deleted.
+REMOVED = "removed"
 
 JOURNAL_SCHEMA = T.StructType(
     [
@@ -107,11 +110,11 @@ def month_fingerprints(listing: DataFrame) -> dict[str, str]:
 
 @dataclass
 class Journal:
-    """Durable record of finished (step, month, fingerprint) triples."""
+    """Durable record of what each step last did for each month; only the latest entry of a step and month counts."""
 
     spark: SparkSession
     warehouse: str
-    done: set[tuple[str, str, str]] = field(default_factory=set)
+    done: dict[tuple[str, str], str | None] = field(default_factory=dict)
 
     @property
     def path(self) -> str:
@@ -119,20 +122,21 @@ class Journal:
 
     def load(self) -> Journal:
         if S._table_exists(self.spark, self.path):
-            rows = self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.path).select("step", "year_month", "fingerprint")
-            self.done = {(r[0], r[1], r[2]) for r in rows.collect()}
+            log = self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.path)
+            latest = log.groupBy("step", "year_month").agg(F.max_by(F.struct("fingerprint"), "finished_at")["fingerprint"])
+            self.done = {(step, month): fingerprint for step, month, fingerprint in latest.collect()}
         return self
 
     def pending(self, step: str, fingerprints: dict[str, str]) -> list[str]:
-        return sorted(m for m, fp in fingerprints.items() if (step, m, fp) not in self.done)
+        return sorted(m for m, fp in fingerprints.items() if self.done.get((step, m)) != fp)
 
-    def record(self, step: str, months: list[str], fingerprints: dict[str, str]) -> None:
-        if not months:
+    def record(self, entries: dict[tuple[str, str], str | None]) -> None:
+        """Note the fingerprint that each (step, month) now holds; none while the step is under way."""
+        if not entries:
             return
-        now = _dt.datetime.now().replace(microsecond=0)
-        rows = [(step, m, fingerprints[m], now) for m in months]
+        rows = [(*key, fingerprint, _dt.datetime.now()) for key, fingerprint in entries.items()]
         self.spark.createDataFrame(rows, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-        self.done.update((step, m, fingerprints[m]) for m in months)
+        self.done.update(entries)
 
 
 @dataclass
@@ -154,16 +158,23 @@ def refresh_all_months(
     """Refresh raw, clean, KPI and report tables for every discovered month (or ``months``).
 
     Steps already recorded in the journal for a month with unchanged files
-    are skipped, so a stopped refresh can simply be started again.
+    are skipped, so a stopped refresh can simply be started again. Without
+    ``months``, a month that is no longer in the listing is taken out of all tables.
     ``stop_after_steps`` stops the run after that many steps have run
     (used to exercise resumption); ``on_step`` is called after each step.
     """
-    fingerprints = month_fingerprints(listing)
-    if months is not None:
-        wanted = set(months)
-        fingerprints = {m: fp for m, fp in fingerprints.items() if m in wanted}
+    landed = month_fingerprints(listing)
     journal = Journal(spark, warehouse).load()
     steps_run: list[tuple[str, list[str]]] = []
+    if months is None:
+        gone = sorted({m for (_, m), fp in journal.done.items() if fp != REMOVED} - set(landed))
+        if gone:
+            S.remove_months(spark, warehouse, gone)
+            journal.record({(step, m): REMOVED for step in STEPS for m in gone})
+            steps_run.append(("remove", gone))
+    else:
+        wanted = set(months)
+        landed = {m: fp for m, fp in landed.items() if m in wanted}
     runners: dict[str, Callable[[list[str]], object]] = {
         "land": lambda ms: land_job(lines.where(X.month_of_file("source_file").isin(ms)), warehouse, ms),
         "clean": lambda ms: clean_job(spark, warehouse, ms, as_of_year),
@@ -171,28 +182,32 @@ def refresh_all_months(
         "report": lambda ms: report_job(spark, warehouse, ms),
     }
     year = C.default_as_of_year() if as_of_year is None else as_of_year
-    landed = fingerprints
+    # Ages depend on the year, so another year redoes every step from cleaning on.
+    wanted_state = {step: landed if step == "land" else {m: f"{fp}-{year}" for m, fp in landed.items()} for step in STEPS}
+    todo: dict[str, list[str]] = {}
+    for i, step in enumerate(STEPS):
+        # A step redone for a month calls for the later steps of that month.
+        todo[step] = sorted({*journal.pending(step, wanted_state[step]), *(todo[STEPS[i - 1]] if i else [])})
+    journal.record({(step, m): None for step in STEPS for m in todo[step] if journal.done.get((step, m))})
+    finished = 0
     for step in STEPS:
-        # Ages depend on the year, so another year redoes every step from cleaning on.
-        fingerprints = landed if step == "land" else {m: f"{fp}-{year}" for m, fp in landed.items()}
-        todo = journal.pending(step, fingerprints)
-        if todo:
-            if stop_after_steps is not None and len(steps_run) >= stop_after_steps:
+        if todo[step]:
+            if stop_after_steps is not None and finished >= stop_after_steps:
                 raise RefreshStopped(f"stopped before step {step}")
-            runners[step](todo)
-            journal.record(step, todo, fingerprints)
-            steps_run.append((step, todo))
+            runners[step](todo[step])
+            journal.record({(step, m): wanted_state[step][m] for m in todo[step]})
+            finished += 1
+            steps_run.append((step, todo[step]))
             if on_step is not None:
-                on_step(step, todo)
-        # A step redone for a month invalidates the later steps of that month.
-        for later in STEPS[STEPS.index(step) + 1 :]:
-            journal.done = {d for d in journal.done if not (d[0] == later and d[1] in todo)}
-    return RefreshResult(sorted(fingerprints), steps_run)
+                on_step(step, todo[step])
+    return RefreshResult(sorted(landed), steps_run)
 
 
 def refresh_folder(spark: SparkSession, landing: str, warehouse: str, as_of_year: int | None = None) -> RefreshResult:
-    """Refresh all tables from a folder of monthly CSV files, each with its own column order.
+    """Refresh all tables from a folder of monthly CSV files, each with its own columns in its own order.
 
+    A file that lacks one of the trip columns stops the refresh before any
+    table changes; further columns are ignored.
     Only files of months that are new or changed since they were landed are
     opened. The listing is taken once, so a file that arrives meanwhile waits
     for the next refresh.

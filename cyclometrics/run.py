@@ -20,15 +20,21 @@ from pyspark.sql import functions as F
 from cyclometrics.functions import expressions as X
 from cyclometrics.operators import analytics as A
 from cyclometrics.operators import cleaning as C
+from cyclometrics.operators import fleet_checks as FC
 from cyclometrics.operators import graph as G
 from cyclometrics.operators import kpis as K
 from cyclometrics.operators import modeling as M
+from cyclometrics.operators import neighbours as N
 from cyclometrics.operators import rankings as R
+from cyclometrics.operators import rebalancing as RB
 from cyclometrics.operators import relocations as RL
 from cyclometrics.operators import report as RP
 from cyclometrics.operators import routes as RT
 from cyclometrics.operators import sketches as SK
+from cyclometrics.operators import station_days as SD
+from cyclometrics.operators import station_names as SN
 from cyclometrics.plans import jobs as J
+from cyclometrics.plans import merging as MG
 from cyclometrics.plans import requests as RQ
 from cyclometrics.sources import landing as L
 from cyclometrics.sources import storage as S
@@ -338,9 +344,51 @@ def forecast_station_demand(spark: SparkSession, root: str) -> DataFrame:
     return M.forecast_station_demand(clean_table(spark, root), TB.stations(spark, root))
 
 
+# ---------------------------------------------------------------- stations and bikes
+
+
+def plan_night_moves(spark: SparkSession, root: str) -> DataFrame:
+    return RB.plan_night_moves(clean_lines(spark, root), TB.stations(spark, root))
+
+
+def station_dock_demand(spark: SparkSession, root: str) -> DataFrame:
+    return RB.station_dock_demand(clean_lines(spark, root), TB.stations(spark, root))
+
+
+def station_name_audit(spark: SparkSession, root: str) -> DataFrame:
+    return SN.station_name_audit(clean_lines(spark, root), TB.stations(spark, root), TB.station_name_history(spark, root))
+
+
+def missing_bikes(spark: SparkSession, root: str, idle_days: int = 30) -> DataFrame:
+    return FC.missing_bikes(clean_lines(spark, root), idle_days)
+
+
+def trip_speed_outliers(spark: SparkSession, root: str, max_speed: float = 40, long_ride: int = 3600) -> DataFrame:
+    return FC.trip_speed_outliers(clean_lines(spark, root), max_speed, long_ride)
+
+
+def stations_nearby(spark: SparkSession, root: str, radius: float = 1.0) -> DataFrame:
+    return N.stations_nearby(TB.stations(spark, root), radius)
+
+
+def unusual_station_days(spark: SparkSession, root: str, weeks: int = 8, factor: float = 4) -> DataFrame:
+    return SD.unusual_station_days(clean_lines(spark, root), weeks, factor)
+
+
+def kpi_cube(spark: SparkSession, root: str) -> DataFrame:
+    return A.kpi_cube(clean_table(spark, root), TB.stations(spark, root))
+
+
 # ---------------------------------------------------------------- stored tables
 
 
+def merge_resent_trips(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
+    """Merge all landed lines into a stored table with one current row per trip, and read it."""
+    wh = S.new_work_dir(spark, "warehouse")
+    MG.merge_trips(spark, wh, TB.trip_rows(spark, root), TB.trip_files(spark, root), as_of_year)
+    return MG.read_merged_trips(spark, wh)
+
+
 def land_raw_trips(spark: SparkSession, root: str) -> DataFrame:
     """Load all landed lines into a raw table and read it back."""
     wh = S.new_work_dir(spark, "warehouse")

@@ -42,14 +42,26 @@ def list_landing(spark: SparkSession, root: str, pattern: str = "*") -> DataFram
     )
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, or None if it is empty; only its beginning is read."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
 def header_line(spark: SparkSession, path: str) -> str | None:
     """The header line of a trip file, without quotes; None for an empty file or one that begins with data.
 
-    Only the beginning of the file is read. No column is named by a number,
-    and every trip line holds some, which tells the two apart.
+    No column is named by a number, and every trip line holds some, which
+    tells the two apart.
     """
-    line = spark.read.text(path).first()
-    names = next(csv.reader([line[0]]), []) if line else []
+    line = first_line(spark, path)
+    names = next(csv.reader([line]), []) if line else []
     return ",".join(names) if names and not any(n.strip().isdigit() for n in names) else None
 
 
@@ -66,6 +78,13 @@ def trip_file_listing(listing: DataFrame) -> DataFrame:
     )
 
 
+def one_per_name(listing: DataFrame) -> DataFrame:
+    """The trip files of a listing with each name once: the latest written, then the greatest path."""
+    latest = F.max(F.struct("modified_at", "path", "header_line"))
+    files = listing.where(X.is_trip_file_name("file_name")).groupBy("file_name").agg(latest.alias("latest"))
+    return files.select("file_name", "latest.*")
+
+
 def discover_months(listing: DataFrame) -> DataFrame:
     """One row per month present in the landing folder: trip file count and bytes.
 

@@ -225,3 +225,13 @@ def read_kpi_report(spark: SparkSession, root: str, months: Iterable[str] | None
         options=REPORT_CSV_OPTIONS,
     )
     return df.select("month_key", *[f.name for f in KPI_SCHEMA.fields])
+
+
+def remove_months(spark: SparkSession, root: str, months: Iterable[str]) -> None:
+    """Leave no rows of ``months`` in any of the stored tables."""
+    monthly = [(RAW_DIR, RAW_TABLE_SCHEMA), (CLEAN_DIR, CLEAN_SCHEMA), (REJECTED_DIR, REJECTED_SCHEMA)]
+    for folder, schema in monthly:
+        write_partitioned(spark.createDataFrame([], schema), os.path.join(root, folder), "year_month", months)
+    none = spark.createDataFrame([], STORED_KPI_SCHEMA)
+    write_monthly_kpis(none, root, months)
+    export_kpi_report(none, root, months)

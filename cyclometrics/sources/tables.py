@@ -2,7 +2,7 @@
 
 A data folder holds one Parquet table per name (``<root>/<name>.parquet``):
 ``trip_rows`` (one row per data line of a landed trip file), ``trip_files``
-(the landing listing), ``stations`` and ``run_requests``. Reads name only the
+(the landing listing), ``stations``, ``station_name_history`` and ``run_requests``. Reads name only the
 columns the caller asks for, so the scan prunes the rest.
 """
 
@@ -48,3 +48,8 @@ def stations(spark: SparkSession, root: str) -> DataFrame:
 
 def run_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "run_requests")
+
+
+def station_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded renames: station_id, old_name, new_name, renamed_at."""
+    return read_table(spark, root, "station_name_history").withColumn("renamed_at", F.col("renamed_at").cast("timestamp_ntz"))

@@ -22,6 +22,7 @@ from cyclometrics import run
 from cyclometrics.operators import analytics_sql as AS
 from cyclometrics.operators import cleaning_sql as CS
 from cyclometrics.operators import kpis_sql as KS
+from cyclometrics.operators import stations_and_bikes_sql as BS
 
 CASES = {
     "trip_distance": (run.trip_distance, CS.TRIP_DISTANCE_SQL),
@@ -79,6 +80,14 @@ CASES = {
     "bike_usage": (run.bike_usage, AS.BIKE_USAGE_SQL),
     "station_hourly_profile": (run.station_hourly_profile, AS.STATION_HOURLY_PROFILE_SQL),
     "bike_relocations": (run.bike_relocations, AS.BIKE_RELOCATIONS_SQL),
+    "merge_resent_trips": (partial(run.merge_resent_trips, as_of_year=2024), BS.MERGED_TRIPS_SQL),
+    "station_dock_demand": (run.station_dock_demand, BS.STATION_DOCK_DEMAND_SQL),
+    "station_name_audit": (run.station_name_audit, BS.STATION_NAME_AUDIT_SQL),
+    "missing_bikes": (run.missing_bikes, BS.MISSING_BIKES_SQL),
+    "trip_speed_outliers": (run.trip_speed_outliers, BS.TRIP_SPEED_OUTLIERS_SQL),
+    "stations_nearby": (run.stations_nearby, BS.STATIONS_NEARBY_SQL),
+    "unusual_station_days": (run.unusual_station_days, BS.UNUSUAL_STATION_DAYS_SQL),
+    "kpi_cube": (run.kpi_cube, BS.KPI_CUBE_SQL),
     "approx_top_start_stations": (run.approx_top_start_stations, AS.APPROX_TOP_START_STATIONS_SQL),
 }
 
