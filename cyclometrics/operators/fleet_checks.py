@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclometrics.functions import expressions as X
@@ -32,8 +32,13 @@ def trip_speed_outliers(lines: DataFrame, max_speed: float | str | Decimal = 40,
     a trip at exactly the limit is not reported.
     """
     tens = F.round(F.col("station_distance").cast("double") * 100).cast("decimal(12,0)")
-    too_fast = tens * 36 > F.lit(Decimal(str(max_speed))) * F.col("trip_duration")
-    lost = (tens == 0) & (F.col("trip_duration") > long_ride)
-    reason = F.when(too_fast, "too_fast").when(lost, "no_distance")
-    speed = (tens * 36).cast("double") / F.col("trip_duration")
-    return lines.select("source_file", "line_no", "year_month", reason.alias("reason"), "trip_duration", "station_distance", speed.alias("speed_kmh")).where("reason IS NOT NULL")
+    line = F.struct("source_file", "line_no", "year_month", "trip_duration", "station_distance", tens.alias("tens"))
+
+    def too_fast(tens: Column, seconds: Column) -> Column:
+        return tens * 36 > F.lit(Decimal(str(max_speed))) * seconds
+
+    # The filter sees the finished line, so the distance is computed once and not again in each condition.
+    reported = F.filter(F.array(line), lambda t: too_fast(t["tens"], t["trip_duration"]) | ((t["tens"] == 0) & (t["trip_duration"] > long_ride)))
+    reason = F.when(too_fast(F.col("tens"), F.col("trip_duration")), "too_fast").otherwise("no_distance")
+    speed = (F.col("tens") * 36).cast("double") / F.col("trip_duration")
+    return lines.select(F.inline(reported)).select("source_file", "line_no", "year_month", reason.alias("reason"), "trip_duration", "station_distance", speed.alias("speed_kmh"))

@@ -5,8 +5,12 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import os
+
+import pytest
 
 from cyclometrics.plans import jobs as J
+from cyclometrics.sources import csv_files as CF
 from cyclometrics.sources import landing as L
 from cyclometrics.sources import storage as S
 from cyclometrics.schemas import CSV_HEADER
@@ -63,3 +67,48 @@ def test_months_headers_and_changes_of_a_listing(spark):
     # A file written exactly at the given time has not changed since.
     changed = sorted(map(tuple, L.changed_months(listing, dt.datetime(2024, 1, 2)).collect()))
     assert changed == [("201601", 1, dt.datetime(2024, 1, 3))]
+
+
+def test_going_back_to_an_earlier_year_and_deleted_files(spark, tmp_path):
+    landing, warehouse = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    write_golden(landing, "201601-trips.csv", GOLDEN_CSV)
+    path = write_golden(landing, "201602-trips.csv", GOLDEN_CSV)
+
+    def ages(year):
+        J.refresh_folder(spark, landing, warehouse, year)
+        return sorted({r.age for r in S.read_clean_trips(spark, warehouse).collect() if r.age})
+
+    assert [ages(y) for y in (2020, 2024, 2020)] == [[35, 56, 76], [39, 60, 80], [35, 56, 76]]
+    os.remove(path)
+    assert J.refresh_folder(spark, landing, warehouse, 2020).steps_run == [("remove", ["201602"])]
+    tables = [S.read_raw_lines, S.read_clean_trips, S.read_rejected, S.read_monthly_kpis, S.read_kpi_report]
+    assert [{r[0] for r in t(spark, warehouse).select("month_key" if i > 2 else "year_month").collect()} for i, t in enumerate(tables)] == [{"201601"}] * 5
+    assert J.refresh_folder(spark, landing, warehouse, 2020).steps_run == []
+    # The same file comes back.
+    write_golden(landing, "201602-trips.csv", GOLDEN_CSV)
+    J.refresh_folder(spark, landing, warehouse, 2020)
+    assert S.read_clean_trips(spark, warehouse).count() == 8
+
+
+def test_columns_of_unknown_files(spark, tmp_path):
+    landing, warehouse = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    lines = GOLDEN_CSV.splitlines()
+    # Further columns, one of them under the name that the trip's duration has after cleaning.
+    further = [f"trip_duration,{lines[0]},note", *[f"99,{line},x" for line in lines[1:]]]
+    write_golden(f"{landing}/a/b", "201601-trips.csv", "\n".join(further) + "\n")
+    write_golden(landing, "201603-empty.csv", lines[0] + "\n")
+    J.refresh_folder(spark, landing, warehouse, 2024)
+    expected = {"201601": (20.0, 1.11), "201603": (0.0, 0.0)}
+    assert _averages(spark, warehouse) == expected
+    write_golden(landing, "201601-more.csv", GOLDEN_CSV)
+    write_golden(landing, "201602-trips.csv", GOLDEN_CSV.replace(",gender\n", ",sex\n", 1))
+    with pytest.raises(ValueError, match="201602"):
+        J.refresh_folder(spark, landing, warehouse, 2024)
+    assert _averages(spark, warehouse) == expected and S.read_raw_lines(spark, warehouse).count() == 8
+
+
+def test_name_listed_twice_is_read_once(spark):
+    ok, older = ",".join(CSV_HEADER), "x"
+    rows = [("a/201601.csv", "201601.csv", 1, dt.datetime(2024, 1, 1), older), ("b/201601.csv", "201601.csv", 1, dt.datetime(2024, 1, 2), ok)]
+    listing = spark.createDataFrame(rows, _listing(spark).schema)
+    assert CF.trip_files_to_read(listing, "/landing") == [("/landing/b/201601.csv", ok)]
