@@ -1,10 +1,10 @@
 """Byte-level BPE token ids of texts, and texts from token ids, by recursive SQL in each partition.
 
-Within a task, the distinct pieces of its texts become rows (word, position,
+Within a task, the new pieces of its texts become rows (word, position,
 token). A recursive DuckDB query joins neighbouring rows with the merge table
 and contracts each word's leftmost pair of minimal rank, until no word has a
 pair left to merge. Decoding joins ids with the vocabulary and aggregates their
-bytes in order. Both treat a repeated piece once.
+bytes in order. A repeated piece is encoded once.
 
 Only the vocabulary (a file of fixed size) is sent to the tasks.
 """
@@ -15,7 +15,7 @@ import base64
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -24,20 +24,21 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclometrics.llm.common import packed, text_steps, unpacked
-from cyclometrics.llm.word_windows import SPACES, distinct_runs, gathered
+from cyclometrics.llm.common import packed, row_and, text_steps, unpacked
 from cyclometrics.sources.tables import read_table
 
 #: Texts are split into pieces by this pattern unless another is given.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Bytes of text or ids whose distinct pieces are looked up together.
+#: Bytes of text or ids that are translated together.
 BYTES_AT_ONCE = 1_000_000
-#: Entries that each memo of a Python worker holds between batches.
-REMEMBERED = 300_000
+#: Pieces of a text that are held at once.
+PIECES_AT_ONCE = 200_000
+#: Pieces whose ids a Python worker remembers.
+REMEMBERED = 800_000
 #: Pieces in one recursive query.
 WORDS_AT_ONCE = 25_000
-#: A longer piece is first cut where no token of the vocabulary can reach across.
+#: Longer pieces have a query that merges all copies of a pair in one step, so that they don't take a step for each letter.
 LONG_PIECE = 100
 
 MERGE_SQL = """
@@ -61,14 +62,36 @@ WITH RECURSIVE steps(word, pos, token, done) AS (
 SELECT word, list(token ORDER BY pos) AS ids FROM steps WHERE done GROUP BY word ORDER BY word
 """
 
-DECODE_SQL = """
-SELECT run, list(piece ORDER BY pos) AS pieces
-FROM tokens JOIN vocabulary USING (id) GROUP BY run ORDER BY run
+# Copies of a pair overlap only where a token is repeated; of each such run, every other pair is taken, leftmost first.
+MERGE_LONG_SQL = """
+WITH RECURSIVE steps(word, pos, token, done) AS (
+    SELECT word, pos, token, false FROM letters
+    UNION ALL (
+        WITH neighbours AS (
+            SELECT word, pos, token, row_number() OVER w AS place, lead(token) OVER w AS next, lead(word) OVER w AS next_word
+            FROM steps WHERE NOT done WINDOW w AS (ORDER BY pos)
+        ), pairs AS (
+            SELECT n.*, m.merged, m.together FROM neighbours n LEFT JOIN own_merges m ON m.first = n.token AND m.second = n.next AND n.next_word = n.word
+        ), best AS (
+            SELECT word, min(merged) AS least FROM pairs GROUP BY word
+        ), copies AS (
+            SELECT word, place, together, place - row_number() OVER (ORDER BY place) AS run FROM pairs JOIN best USING (word) WHERE merged = least
+        ), taken AS (
+            SELECT place FROM copies
+            QUALIFY row_number() OVER (PARTITION BY run ORDER BY place) % 2 = 1 AND (together OR row_number() OVER (PARTITION BY word ORDER BY place) = 1)
+        )
+        SELECT p.word, p.pos, CASE WHEN t.place IS NULL THEN p.token ELSE p.merged END, b.least IS NULL
+        FROM pairs p JOIN best b ON p.word = b.word LEFT JOIN taken t ON t.place = p.place LEFT JOIN taken gone ON gone.place = p.place - 1
+        WHERE gone.place IS NULL
+    )
+)
+SELECT word, list(token ORDER BY pos) AS ids FROM steps WHERE done GROUP BY word ORDER BY word
 """
 
-
-#: Bytes that end a white-space character of two or three bytes, by what precedes them.
-SPACE_LEADS = np.array([0x80, 0x81, 0x9A, 0xC2], np.uint8)
+DECODE_SQL = """
+SELECT text, list(piece ORDER BY pos) AS pieces
+FROM tokens JOIN vocabulary USING (id) GROUP BY text ORDER BY text
+"""
 
 
 def _numbered(lengths: Iterable[int]) -> np.ndarray:
@@ -76,25 +99,6 @@ def _numbered(lengths: Iterable[int]) -> np.ndarray:
     return np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
 
 
-def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where white space follows something else: the pattern splits the text on either side independently."""
-    cut = SPACES[data]
-    cut[1:] &= ~SPACES[data[:-1]]
-    # After what may be a white-space character outside ASCII, do not cut.
-    cut[2:] &= (data[1:-1] < 0x80) | ~np.isin(data[:-2], SPACE_LEADS)
-    cut[offsets[:-1][offsets[:-1] < len(data)]] = True
-    return np.flatnonzero(cut)
-
-
-def _join(learned: list[bytes], which: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The learned value of every run, joined, and where each text (by its first run) begins in the result."""
-    sizes = np.fromiter(map(len, learned), np.int64, len(learned))
-    flat = np.frombuffer(b"".join(learned), np.uint8)
-    lengths = sizes[which]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    return gathered(flat, (np.cumsum(sizes) - sizes)[which], lengths), ends[first]
-
-
 class Codec:
     """Encodes and decodes with one vocabulary, given as lines of a base64 token and its rank."""
 
@@ -103,10 +107,7 @@ class Codec:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.pattern = regex.compile(pattern)
         self.alphabet = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.longest = max(map(len, self.ranks))
-        self.chunks: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
-        self.runs: dict[bytes, bytes] = {}
         merges = [
             (self.ranks[token[:i]], self.ranks[token[i:]], rank)
             for token, rank in self.ranks.items()
@@ -114,95 +115,85 @@ class Codec:
             if token[:i] in self.ranks and token[i:] in self.ranks
         ]
         first, second, merged = np.array(merges, np.int32).reshape(-1, 3).T
-        ids = np.fromiter(self.ranks.values(), np.int32)
-        self.leads = np.zeros(int(ids.max()) + 1, bool)
-        self.leads[ids] = [token[:1] == b" " for token in self.ranks]
+        self.merges = np.stack([first, second, merged])
         self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._load("merges", first=first, second=second, merged=merged)
-        self._load("vocabulary", id=ids, piece=pa.array(list(self.ranks), pa.binary()))
+        self._load("vocabulary", id=np.fromiter(self.ranks.values(), np.int32), piece=pa.array(list(self.ranks), pa.binary()))
 
     def _load(self, name: str, **columns) -> None:
         self.sql.register("given", pa.table(columns))
         self.sql.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         self.sql.unregister("given")
 
-    def _merge(self, words: list[bytes]) -> list[bytes]:
+    def _merge(self, words: list[bytes], query: str) -> list[bytes]:
         data = np.frombuffer(b"".join(words), np.uint8)
         self._load("letters", word=_numbered(map(len, words)), pos=np.arange(len(data), dtype=np.int32), token=self.alphabet[data])
-        ids = self.sql.sql(MERGE_SQL).to_arrow_table()["ids"].combine_chunks()
+        ids = self.sql.sql(query).to_arrow_table()["ids"].combine_chunks()
         flat = ids.flatten().to_numpy().astype("<u4").tobytes()
         ends = (4 * ids.value_lengths().to_numpy().cumsum()).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _independent(self, piece: bytes) -> list[bytes]:
-        """A long piece, cut wherever no token that occurs in it reaches across."""
-        reach, cuts = 0, [0]
-        for i in range(len(piece)):
-            if i and reach <= i:
-                cuts.append(i)
-            for size in range(min(self.longest, len(piece) - i), 0, -1):
-                if i + size <= reach:
-                    break
-                if piece[i : i + size] in self.ranks:
-                    reach = i + size
-                    break
-        return [piece[a:b] for a, b in zip(cuts, [*cuts[1:], len(piece)])]
-
-    def _learn_pieces(self, pieces: list[str]) -> None:
-        words, owners = [], []
+    def _merge_long(self, word: bytes) -> bytes:
+        """The ids of one long piece, with only the merges whose result occurs in it."""
+        occurs = np.zeros(max(self.ranks.values()) + 1, bool)
+        occurs[[rank for token, rank in self.ranks.items() if token in word]] = True
+        first, second, merged = self.merges[:, occurs[self.merges[2]]]
+        # Copies of a pair are merged together unless the result takes part in a merge that ranks before them.
+        soonest = np.full(len(occurs), np.iinfo(np.int32).max)
+        for part in (first, second):
+            np.minimum.at(soonest, part, merged)
+        self._load("own_merges", first=first, second=second, merged=merged, together=soonest[merged] > merged)
+        return self._merge([word], MERGE_LONG_SQL)[0]
+
+    def _learn(self, pieces: Iterable[str]) -> None:
+        short, long = {}, {}
         for piece in pieces:
             data = piece.encode()
             if data in self.ranks:
                 self.pieces[piece] = self.ranks[data].to_bytes(4, "little")
-                continue
-            parts = [data] if len(data) <= LONG_PIECE else self._independent(data)
-            words += parts
-            owners += [piece] * len(parts)
-            self.pieces[piece] = b""
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            for piece, ids in zip(owners[i : i + WORDS_AT_ONCE], self._merge(words[i : i + WORDS_AT_ONCE])):
-                self.pieces[piece] += ids
-
-    def _learn_chunks(self, chunks: list[bytes]) -> None:
-        split = [self.pattern.findall(c.decode()) for c in chunks]
-        if len(self.pieces) > REMEMBERED:
+            else:
+                (short if len(data) <= LONG_PIECE else long)[piece] = data
+        names, words = list(short), list(short.values())
+        for i in range(0, len(names), WORDS_AT_ONCE):
+            self.pieces.update(zip(names[i : i + WORDS_AT_ONCE], self._merge(words[i : i + WORDS_AT_ONCE], MERGE_SQL)))
+        self.pieces.update({piece: self._merge_long(word) for piece, word in long.items()})
+
+    def _joined(self, split: list[list[str]]) -> list[bytes]:
+        """The ids of each list of pieces."""
+        wanted = set().union(*split)
+        if len(self.pieces) + len(wanted) > REMEMBERED:
             self.pieces.clear()
-        self._learn_pieces([p for p in dict.fromkeys(chain.from_iterable(split)) if p not in self.pieces])
-        for chunk, pieces in zip(chunks, split):
-            self.chunks[chunk] = b"".join([self.pieces[p] for p in pieces])
-
-    def _learn_runs(self, runs: list[bytes]) -> None:
-        flat = np.frombuffer(b"".join(runs), "<u4").astype(np.int32)
-        if len(flat) and not np.isin(flat, self.sql.sql("SELECT id FROM vocabulary").to_arrow_table()["id"].to_numpy()).all():
+        self._learn(wanted - self.pieces.keys())
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        texts = [t.decode() for t in texts]
+        if len(texts) > 1 or len(texts[0]) <= BYTES_AT_ONCE:
+            return self._joined([self.pattern.findall(t) for t in texts])
+        found, ids = self.pattern.finditer(texts[0]), []
+        while pieces := [m[0] for m in islice(found, PIECES_AT_ONCE)]:
+            ids += self._joined([pieces])
+        return [b"".join(ids)]
+
+    def decode(self, ids: list[bytes]) -> list[bytes]:
+        """The bytes of each text's ids; a long text is decoded in parts."""
+        if len(ids) == 1 and len(ids[0]) > BYTES_AT_ONCE:
+            step = BYTES_AT_ONCE // 4 * 4
+            return [b"".join(self.decode([ids[0][i : i + step]])[0] for i in range(0, len(ids[0]), step))]
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        self._load("tokens", text=_numbered(len(i) // 4 for i in ids), pos=np.arange(len(flat), dtype=np.int32), id=flat.astype(np.int64))
+        found = self.sql.sql(DECODE_SQL).to_arrow_table()
+        pieces = found["pieces"].combine_chunks()
+        if len(pieces.flatten()) != len(flat):
             raise ValueError("an id is not in the vocabulary")
-        self._load("tokens", run=_numbered(len(r) // 4 for r in runs), pos=np.arange(len(flat), dtype=np.int32), id=flat)
-        pieces = self.sql.sql(DECODE_SQL).to_arrow_table()["pieces"].combine_chunks()
-        # In this order the bytes of all pieces lie one after the other; a run ends where its last piece does.
-        flat = pieces.flatten().cast(pa.large_binary())
-        ends = np.frombuffer(flat.buffers()[1], np.int64)[flat.offset :][np.append(0, pieces.value_lengths().to_numpy().cumsum())]
-        data, ends = flat.buffers()[2].to_pybytes(), ends.tolist()
-        self.runs.update(zip(runs, (data[a:b] for a, b in zip(ends, ends[1:]))))
-
-    def _translate(self, known: dict[bytes, bytes], learn, values: np.ndarray, starts: np.ndarray, offsets: np.ndarray):
-        """What the runs that begin at ``starts`` stand for, joined, with the offsets of the texts."""
-        ends = np.append(starts[1:], len(values))
-        first, which = distinct_runs(values, starts, ends)
-        data, size = values.tobytes(), values.itemsize
-        runs = [data[a:b] for a, b in zip((starts[first] * size).tolist(), (ends[first] * size).tolist())]
-        if len(known) > REMEMBERED:
-            known.clear()
-        if new := [r for r in runs if r not in known]:
-            learn(new)
-        return _join([known[r] for r in runs], which, np.searchsorted(starts, offsets))
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._translate(self.chunks, self._learn_chunks, data, chunk_starts(data, offsets), offsets)
-
-    def decode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ids, offsets = np.frombuffer(data.tobytes(), "<u4"), offsets // 4
-        lead = self.leads[np.minimum(ids, len(self.leads) - 1)]
-        lead[offsets[:-1][offsets[:-1] < len(ids)]] = True
-        return self._translate(self.runs, self._learn_runs, ids, np.flatnonzero(lead), offsets)
+        # In this order the bytes of all pieces lie one after the other; a text ends where its last piece does.
+        joined = pieces.flatten().cast(pa.large_binary())
+        ends = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset :][np.append(0, pieces.value_lengths().to_numpy().cumsum())].tolist()
+        data = joined.buffers()[2].to_pybytes() if len(flat) else b""
+        texts = [b""] * len(ids)
+        for text, a, b in zip(found["text"].to_pylist(), ends, ends[1:]):
+            texts[text] = data[a:b]
+        return texts
 
 
 @lru_cache(maxsize=1)
@@ -212,13 +203,12 @@ def codec(vocabulary: bytes, pattern: str) -> Codec:
 
 
 def translated(column: pa.Array, translate) -> pa.Array:
-    """A binary column with ``translate`` applied to runs of its rows."""
-    done = [pa.array([], pa.large_binary())]
+    """A binary column with ``translate`` applied to runs of its rows; nulls are empty."""
+    done = []
     for _, _, data, offsets in text_steps(column, BYTES_AT_ONCE):
-        values, ends = translate(data, offsets) if len(data) else (data, offsets)
-        buffers = [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(values))]
-        done.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, buffers))
-    return pa.concat_arrays(done).cast(pa.binary())
+        values, ends = data.tobytes(), offsets.tolist()
+        done += translate([values[a:b] for a, b in zip(ends, ends[1:])])
+    return pa.array(done, pa.binary())
 
 
 def _mapped(source: str, vocabulary: bytes, pattern: str, **steps: str):
@@ -243,12 +233,11 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, text_col: str = "text", pat
     """The columns ``keep`` of ``docs`` (all by default) and ``ids``, the token ids as a binary of little-endian unsigned 32-bit integers.
 
     A null or empty text has no tokens. An input column named ``ids`` is
-    replaced. A single piece of n letters that no vocabulary boundary divides
-    (such as one letter repeated) takes n steps over n rows.
+    replaced.
     """
     own = packed(docs, keep, text=text_col)
     run = _mapped("text", vocabulary, pattern, ids="encode")
-    return unpacked(own.mapInArrow(run, f"row {own.schema['row'].dataType.simpleString()}, ids binary"), ["ids"])
+    return unpacked(own.mapInArrow(run, row_and(own, "ids binary")), ["ids"])
 
 
 def decode_ids(docs: DataFrame, vocabulary: bytes, ids_col: str = "ids", pattern: str = PATTERN, keep: list[str] | None = None) -> DataFrame:
@@ -259,7 +248,7 @@ def decode_ids(docs: DataFrame, vocabulary: bytes, ids_col: str = "ids", pattern
     """
     own = packed(docs, keep, ids=ids_col)
     run = _mapped("ids", vocabulary, pattern, decoded="decode")
-    return unpacked(own.mapInArrow(run, f"row {own.schema['row'].dataType.simpleString()}, decoded binary"), ["decoded"])
+    return unpacked(own.mapInArrow(run, row_and(own, "decoded binary")), ["decoded"])
 
 
 def document_vocabulary(path: str | None = None) -> bytes:
@@ -272,7 +261,7 @@ def token_digests(docs: DataFrame, vocabulary: bytes, keep_ids: bool = False) ->
     own = packed(docs, ["doc_id"], text="text")
     # Both directions in one pass, so that each task needs one codec.
     run = _mapped("text", vocabulary, PATTERN, ids="encode", decoded="decode")
-    decoded = own.mapInArrow(run, f"row {own.schema['row'].dataType.simpleString()}, ids binary, decoded binary")
+    decoded = own.mapInArrow(run, row_and(own, "ids binary, decoded binary"))
     decoded = unpacked(decoded, ["ids", "decoded"])
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]

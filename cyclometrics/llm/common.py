@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cyclometrics.sources.storage import new_work_dir
 
@@ -38,6 +39,11 @@ def packed(df: DataFrame, keep: list[str] | None = None, **needed: str) -> DataF
     return df.select(*own, F.struct(*[column(c) for c in (df.columns if keep is None else keep)]).alias("row"))
 
 
+def row_and(df: DataFrame, added: str) -> T.StructType:
+    """The schema of a packed frame's ``row``, whatever its columns are called, followed by the columns ``added``."""
+    return T.StructType([df.schema["row"], *T.StructType.fromDDL(added)])
+
+
 def unpacked(df: DataFrame, added: list[str]) -> DataFrame:
     """The columns of ``row`` again, then ``added``; a column of ``row`` with an added name is replaced."""
     kept = [F.col("row").getField(c).alias(c) for c in df.schema["row"].dataType.names if c not in added]

@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cyclometrics.llm.common import packed, text_steps, unpacked
+from cyclometrics.llm.common import packed, text_steps
 from cyclometrics.llm.word_windows import mixed
 from cyclometrics.sources.tables import read_table
 
@@ -37,7 +38,7 @@ SCRIPTS = [
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 
 #: Bytes of text whose words are labelled side by side.
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 1_000_000
 #: Trigram counters for each language; script counters follow them.
 BUCKETS = 1 << 16
 #: About so many labelled rows are learned from, however many there are.
@@ -154,7 +155,7 @@ def label_words(scores: np.ndarray, texts: np.ndarray, penalty: float) -> np.nda
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])
 
 
-def _identify(model: Model, penalty: float):
+def _identify(model: Model, penalty: float, carried: list[str]):
     names = np.array([*model.languages, "und"], object)
 
     def step(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
@@ -185,8 +186,8 @@ def _identify(model: Model, penalty: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_steps(batch.column("text"), BYTES_AT_ONCE):
-                columns = [batch.column("row").slice(row, end - row), *step(data, offsets)]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "lang_pred", "score", "spans"])
+                kept = [batch.column(c).slice(row, end - row) for c in carried]
+                yield pa.RecordBatch.from_arrays([*kept, *step(data, offsets)], names=[*carried, "lang_pred", "score", "spans"])
 
     return run
 
@@ -202,9 +203,16 @@ def identify_languages(
     every text if the model knows no language, is ``und`` with score 0 and no
     spans. Input columns named like added ones are replaced.
     """
-    own = packed(docs, keep, text=text_col)
-    added = "lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>"
-    return unpacked(own.mapInArrow(_identify(model, penalty), f"row {own.schema['row'].dataType.simpleString()}, {added}"), ["lang_pred", "score", "spans"])
+    keep = docs.columns if keep is None else keep
+    added = {"lang_pred": "string", "score": "double", "spans": "array<struct<start:bigint,end:bigint,lang:string>>"}
+    # The text goes to the task once: beside the other columns, not also among them.
+    others = [c for c in keep if c != text_col]
+    carried = ["row", "text"] if text_col in keep and others else ["row"]
+    own = packed(docs, others or keep, text=text_col)
+    schema = T.StructType([*(own.schema[c] for c in carried), *T.StructType.fromDDL(", ".join(f"{c} {t}" for c, t in added.items()))])
+    found = own.mapInArrow(_identify(model, penalty, carried), schema)
+    kept = [F.col("text").alias(c) if c == text_col and others else F.col("row").getField(c).alias(c) for c in keep if c not in added]
+    return found.select(*kept, *added)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

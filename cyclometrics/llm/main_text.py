@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclometrics.llm.common import packed, unpacked
+from cyclometrics.llm.common import packed, row_and, unpacked
 from cyclometrics.sources.tables import read_table
 
 MARKUP = re.compile(
@@ -221,7 +221,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", keep: list[str]
     ``n_chars`` is replaced.
     """
     own = packed(pages, keep, html=html_col)
-    done = own.mapInArrow(_extract, f"row {own.schema['row'].dataType.simpleString()}, text string")
+    done = own.mapInArrow(_extract, row_and(own, "text string"))
     return unpacked(done.withColumn("n_chars", F.char_length("text").cast("long")), ["text", "n_chars"])
 
 

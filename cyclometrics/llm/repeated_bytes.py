@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclometrics.llm.common import packed, shuffle_width, stored, text_steps, unpacked
+from cyclometrics.llm.common import packed, row_and, shuffle_width, stored, text_steps, unpacked
 from cyclometrics.llm.parcels import GATHERED, Gatherer
 from cyclometrics.llm.repeated_passages import BLOCK_PARCEL, NO_ID, match_blocks, settle_blocks
 from cyclometrics.llm.suffix_collection import repeated_starts
@@ -239,7 +239,7 @@ def remove_repeated_bytes(
     moved = F.transform("runs", lambda r: F.struct((r["start"] + F.col("base")).alias("start"), (r["end"] + F.col("base")).alias("end")))
     spans = placed.groupBy("id", "tag").agg(F.flatten(F.collect_list(moved)).alias("runs"))
     done = own.join(spans, ["id", "tag"], "left").select("row", "text", "runs")
-    done = done.mapInArrow(_remove(width), f"row {own.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long")
+    done = done.mapInArrow(_remove(width), row_and(own, "kept binary, n_removed long, n_spans long"))
     return unpacked(done, ["kept", "n_removed", "n_spans"])
 
 

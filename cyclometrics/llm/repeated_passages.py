@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclometrics.llm.common import packed, shuffle_width, text_steps, unpacked
+from cyclometrics.llm.common import packed, row_and, shuffle_width, text_steps, unpacked
 from cyclometrics.llm.parcels import GATHERED, Gatherer, dealt, parts_of, squeeze, unsqueeze, unsqueeze_all
 from cyclometrics.llm.word_windows import RunHash, least_from, mixed, window_starts, word_spans
 from cyclometrics.sources.tables import read_table
@@ -238,7 +238,7 @@ def remove_repeated_passages(
     )
     done = own.join(repeats, ["id", "tag"], "left").select("row", "text", "spots")
     added = "kept_text string, n_words long, n_removed long"
-    done = done.mapInArrow(_cut(window), f"row {own.schema['row'].dataType.simpleString()}, {added}")
+    done = done.mapInArrow(_cut(window), row_and(own, added))
     return unpacked(done, ["kept_text", "n_words", "n_removed"])
 
 

@@ -21,7 +21,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclometrics.llm.common import packed, unpacked
+from cyclometrics.llm.common import packed, row_and, unpacked
 from cyclometrics.llm.disguised_text import character_model, restorer
 from cyclometrics.llm.language_id import held_out
 from cyclometrics.sources.tables import read_table
@@ -110,7 +110,7 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text", keep:
     input column named ``score`` is replaced.
     """
     own = packed(docs, keep, text=text_col)
-    return unpacked(own.mapInArrow(_score(model), f"row {own.schema['row'].dataType.simpleString()}, score double"), ["score"])
+    return unpacked(own.mapInArrow(_score(model), row_and(own, "score double")), ["score"])
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

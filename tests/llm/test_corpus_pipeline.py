@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cyclometrics.llm.common import stored
 from cyclometrics.sources.tables import read_table
 
 
@@ -39,3 +40,22 @@ def test_odd_rows(spark, odd_dir):
         docs = stage(spark, docs, odd_dir)
     assert docs.columns == read_table(spark, odd_dir, "documents").columns
     assert docs.count() > 0
+
+
+def test_columns_named_like_those_of_operators_stay(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    clashing = ["score", "lang_pred", "spans", "row", "id", "tag", "n_words", "n_removed", "kept_text", "component_id", "fingerprint", "doc", "item", "a.b"]
+    docs = docs.select("*", *[F.concat(F.lit(f"{c} of "), "doc_id").alias(c) for c in clashing])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, small_dir)
+        assert docs.columns == [*read_table(spark, small_dir, "documents").columns, *clashing]
+        docs = stored(docs, "stage")
+    rows = docs.collect()
+    assert rows and all(r[c] == f"{c} of {r.doc_id}" for r in rows for c in clashing)
+
+
+def test_empty_table(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, small_dir), "stage")
+        assert docs.count() == 0
