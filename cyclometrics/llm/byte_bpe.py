@@ -35,7 +35,7 @@ BYTES_AT_ONCE = 1_000_000
 #: Pieces of a text that are held at once.
 PIECES_AT_ONCE = 200_000
 #: Pieces whose ids a Python worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 #: Pieces in one recursive query.
 WORDS_AT_ONCE = 25_000
 #: Longer pieces have a query that merges all copies of a pair in one step, so that they don't take a step for each letter.
@@ -116,7 +116,7 @@ class Codec:
         ]
         first, second, merged = np.array(merges, np.int32).reshape(-1, 3).T
         self.merges = np.stack([first, second, merged])
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         self._load("merges", first=first, second=second, merged=merged)
         self._load("vocabulary", id=np.fromiter(self.ranks.values(), np.int32), piece=pa.array(list(self.ranks), pa.binary()))
 

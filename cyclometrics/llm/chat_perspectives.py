@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from cyclometrics.sources.tables import read_table
 
-#: Turn numbers that one sample covers; longer dialogues continue in further parts.
-TURNS_PER_PART = 256
-
 START, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -34,13 +31,13 @@ def _turn(turn: Column, speaker: Column, narrator: str) -> Column:
     return F.struct(F.concat(F.lit(START), title, F.lit("\n")).alias("head"), body.alias("body"), mine.alias("mine"))
 
 
-def rotate_perspectives(turns: DataFrame, narrator: str = "system", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, narrator: str = "system") -> DataFrame:
     """Render every dialogue of ``turns`` (conv_id, turn, role, text) for each of its participants.
 
-    Returns one row for each conversation, participant and part: ``conv_id``,
-    ``perspective``, ``part``, ``text``, ``n_turns`` and ``trained``, the
-    [start, end) code-point spans of the text to learn. A part covers
-    ``turns_per_part`` turn numbers, so a very long dialogue is never one row.
+    Returns one row for each conversation and participant: ``conv_id``,
+    ``perspective``, ``text``, ``n_turns`` and ``trained``, the [start, end)
+    code-point spans of the text to learn. A sample always holds the whole
+    dialogue, so that no answer is learned without what it answers to.
 
     Turns with the same number are ordered by role, then text; repeated turns
     are kept. A null text is an empty turn, a null role is the participant
@@ -53,14 +50,11 @@ def rotate_perspectives(turns: DataFrame, narrator: str = "system", turns_per_pa
     turns = turns.select(
         "conv_id",
         F.coalesce(alone, F.lit(-1)).alias("lone"),
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
         F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said"),
     )
-    parts = turns.groupBy("conv_id", "lone", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
-    heard = parts.select(F.col("conv_id").alias("heard_in"), F.col("lone").alias("heard_alone"), F.explode(F.array_distinct("turns.role")).alias("perspective"))
-    speakers = heard.where(F.col("perspective") != narrator).distinct()
-    same = F.col("conv_id").eqNullSafe(F.col("heard_in")) & (F.col("lone") == F.col("heard_alone"))
-    views = parts.join(speakers, same)
+    dialogues = turns.groupBy("conv_id", "lone").agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    speakers = F.array_remove(F.array_distinct("turns.role"), narrator)
+    views = dialogues.select("conv_id", "turns", F.explode(speakers).alias("perspective"))
     rendered = views.withColumn("turns", F.transform("turns", lambda t: _turn(t, F.col("perspective"), narrator)))
 
     def length(of: Column) -> Column:
@@ -77,7 +71,6 @@ def rotate_perspectives(turns: DataFrame, narrator: str = "system", turns_per_pa
     return rendered.select(
         "conv_id",
         "perspective",
-        "part",
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit("\n"))), "").alias("text"),
         F.size("turns").alias("n_turns"),
         F.aggregate("turns", none, step, lambda done: done["spans"]).alias("trained"),

@@ -38,7 +38,7 @@ SCRIPTS = [
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 
 #: Bytes of text whose words are labelled side by side.
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 2_000_000
 #: Trigram counters for each language; script counters follow them.
 BUCKETS = 1 << 16
 #: About so many labelled rows are learned from, however many there are.
