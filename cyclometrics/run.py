@@ -150,10 +150,11 @@ def check_file_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_months(spark: SparkSession, root: str, request_id: int | None = None) -> DataFrame:
-    """Lines selected by one run request (by default the most recently submitted one)."""
+    """Lines selected by one run request (by default the most recently submitted one); none without any request."""
     requests = TB.run_requests(spark, root)
     if request_id is None:
-        request_id = requests.orderBy(F.desc("submitted_at"), F.desc("request_id")).first()["request_id"]
+        latest = requests.orderBy(F.desc("submitted_at"), F.desc("request_id")).first()
+        request_id = latest and latest["request_id"]
     return RQ.select_months(TB.trip_rows(spark, root), requests, request_id)
 
 
