@@ -1,13 +1,18 @@
 """Document fingerprints from closed syncmers.
 
-Of all runs of ``RUN`` consecutive words, those are anchors whose smallest
-pair of neighbouring words (by hash) is the first or the last one. Whether a
-run is an anchor depends on its own words alone, so two texts that share a
-passage share its anchors, wherever the passage stands. A fingerprint holds
-all anchors in text order.
-
-Texts with few words, or with very long ones, are read letter by letter
-instead, so that they too have anchors that survive an edit.
+Every word ends one run of ``RUN`` words; at a text's start, blanks fill the
+run. A run is an anchor if its smallest pair of neighbouring words (by hash)
+is the first or the last one. That depends on the run's own words alone, so
+two texts that share a passage share its anchors, wherever the passage
+stands. The last run of a text is always an anchor.
+
+A fingerprint holds all anchors in text order, each as one number: a hash of
+its words, and how many words it stands after the anchor before it. Anchors
+of two texts match if both agree, so a match means the same words at the same
+distance from the anchor before.
+
+Letters of scripts without spaces are words of their own, and so are those of
+words with more than ``LONGEST`` letters. Every text is read in this one way.
 """
 
 from __future__ import annotations
@@ -21,19 +26,19 @@ from cyclometrics.llm.common import spaced_letters
 #: Words in a run, and pairs of neighbouring words in it.
 RUN = 6
 PAIRS = RUN - 1
-#: A text with fewer words than this, or with more letters a word, is read letter by letter.
-LEAST_WORDS = 50
-MOST_LETTERS = 20
+#: A word with more letters than this is read letter by letter.
+LONGEST = 40
+#: Low bits of an anchor's number that hold its distance, at most RUN; the other 28 of 32 hold the hash.
+DISTANCE_BITS = 4
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(spaced_letters(F.coalesce(text, F.lit(""))), r"\s+"), "")
-
-
-def by_letter(text: Column) -> Column:
-    """Whether a text has too few words, for itself or for its length, to be told by runs of words."""
-    n = F.size(_words(text))
-    return let(n, lambda n: (n < LEAST_WORDS) | (F.char_length(F.coalesce(text, F.lit(""))) > n * MOST_LETTERS))
+def words(text: Column) -> Column:
+    """The words of a text; a null text has none."""
+    text = F.coalesce(text, F.lit(""))
+    found = F.array_remove(F.split(spaced_letters(text), r"\s+"), "")
+    cut = F.flatten(F.transform(found, lambda w: F.when(F.char_length(w) > LONGEST, F.split(w, "")).otherwise(F.array(w))))
+    # Most texts have no such word, and cutting would only copy them.
+    return F.when(text.rlike(rf"\S{{{LONGEST + 1}}}"), cut).otherwise(found)
 
 
 def _pairs(units: Column) -> Column:
@@ -41,75 +46,46 @@ def _pairs(units: Column) -> Column:
     return let(units, lambda w: F.transform(w, lambda own, i: F.xxhash64(own, F.get(w, i + 1))))
 
 
-def _starts(pairs: Column) -> Column:
-    """Positions of the runs whose smallest pair is the first or the last one."""
+def _anchored(pairs: Column) -> Column:
+    """Positions of the words that end an anchor."""
+    last_word = F.size(pairs) - RUN
 
     def closed(i: Column) -> Column:
         first, *inner, last = (F.get(pairs, i + k) for k in range(PAIRS))
-        return F.least(first, last) <= F.least(*inner)
-
-    return F.filter(positions(F.size(pairs) - PAIRS), closed)
+        return (F.least(first, last) <= F.least(*inner)) | (i == last_word)
 
+    return F.filter(positions(last_word + 1), closed)
 
-def _run_hash(pairs: Column, i: Column) -> Column:
-    """Hash of the run at position i: every other pair covers all of its words."""
-    return F.xxhash64(*[F.get(pairs, i + k) for k in range(0, PAIRS, 2)])
 
+def fingerprint(text: Column) -> Column:
+    """The anchors of a text, in text order, as an array of integers; empty if the text has no word."""
 
-def anchors(text: Column, letters: Column | None = None) -> Column:
-    """Anchors of a text in their order, as structs of the run's ``hash`` and the ``word`` it starts at.
-
-    Where ``letters`` is true, each letter counts as a word. A text without any
-    anchor has one for the whole of it.
-    """
-    units = _words(text)
-    if letters is not None:
-        units = F.when(letters, F.split(F.coalesce(text, F.lit("")), "")).otherwise(units)
-    found = let(_pairs(units), lambda p: F.transform(_starts(p), lambda i: F.struct(_run_hash(p, i).alias("hash"), i.alias("word"))))
-    whole = F.array(F.struct(F.xxhash64(F.coalesce(text, F.lit(""))).alias("hash"), F.lit(0).alias("word")))
-    return let(found, lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
-
+    def numbers(pairs: Column, ends: Column) -> Column:
+        def number(i: Column, k: Column) -> Column:
+            # Every other pair covers all words of the run.
+            run = F.xxhash64(*[F.get(pairs, i + j) for j in range(0, PAIRS, 2)])
+            distance = i - F.when(k > 0, F.get(ends, k - 1)).otherwise(-1)
+            return F.shiftleft(F.shiftright(run, 32 + DISTANCE_BITS), DISTANCE_BITS).bitwiseOR(distance.cast("long")).cast("int")
 
-def fingerprint(of_anchors: Column) -> Column:
-    """Anchors as text: eight hexadecimal digits for each, in text order."""
-    return F.array_join(F.transform(of_anchors, lambda a: F.lower(F.lpad(F.hex(F.shiftrightunsigned(a["hash"], 32)), 8, "0"))), "")
+        return F.transform(ends, number)
 
+    padded = F.concat(F.array_repeat(F.lit(""), PAIRS), words(text))
+    return let(_pairs(padded), lambda p: let(_anchored(p), lambda ends: numbers(p, ends)))
 
-def _stretches(of_anchors: Column, side: int) -> Column:
-    """For each anchor the number of words from its start to the next anchor, at most a run."""
 
-    def words(a: Column, i: Column) -> Column:
-        return F.least(F.coalesce(F.get(of_anchors, i + 1)["word"] - a["word"], F.lit(RUN)), F.lit(RUN)).cast("long")
-
-    return F.transform(of_anchors, lambda a, i: F.struct(a["hash"].alias("hash"), F.lit(side).alias("side"), words(a, i).alias("words")))
+def as_text(of_text: Column) -> Column:
+    """A fingerprint as text: eight hexadecimal digits for each anchor."""
+    digits = F.transform(of_text, lambda a: F.lpad(F.hex(a.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of two texts' words that lie in passages of both (0 to 1), from all of their anchors.
+    """Share of the words of two texts that lie at anchors of both (0 to 1), from their fingerprints.
 
-    Both must be read alike, by word or by letter. Anchors of both texts are
-    sorted by hash, so equal ones meet without comparing each with each.
+    A passage that a text repeats counts once. Two texts without words are alike.
     """
-    none = F.lit(0).cast("long")
-
-    def state(value: Column, in_a: Column, in_b: Column, common: Column, total: Column) -> Column:
-        return F.struct(value.alias("hash"), in_a.alias("a"), in_b.alias("b"), common.alias("common"), total.alias("total"))
-
-    def common(s: Column) -> Column:
-        return s["common"] + F.when((s["a"] > 0) & (s["b"] > 0), s["a"] + s["b"]).otherwise(none)
-
-    def add(s: Column, x: Column) -> Column:
-        in_a, in_b = (F.when(x["side"] == side, x["words"]).otherwise(none) for side in (0, 1))
-        total = s["total"] + x["words"]
-        same = state(s["hash"], s["a"] + in_a, s["b"] + in_b, s["common"], total)
-        return F.when(s["hash"] == x["hash"], same).otherwise(state(x["hash"], in_a, in_b, common(s), total))
-
-    both = F.sort_array(F.concat(let(a, lambda x: _stretches(x, 0)), let(b, lambda x: _stretches(x, 1))))
-    # Common words count once in the whole, though both texts have them.
-    return F.aggregate(both, state(none, none, none, none, none), add, lambda s: common(s) / (2 * s["total"] - common(s)))
 
+    def covered(anchors: Column) -> Column:
+        return F.aggregate(anchors, F.lit(0).cast("long"), lambda n, x: n + x.bitwiseAND(F.lit((1 << DISTANCE_BITS) - 1)))
 
-def matched_words(a: Column, b: Column) -> Column:
-    """Where anchors of one text (see ``anchors``) occur in another: structs of word positions ``a`` and ``b``."""
-    pairs = F.transform(a, lambda x: F.transform(F.filter(b, lambda y: y["hash"] == x["hash"]), lambda y: F.struct(x["word"].alias("a"), y["word"].alias("b"))))
-    return F.flatten(pairs)
+    return F.coalesce(F.try_divide(covered(F.array_intersect(a, b)), covered(F.array_union(a, b))), F.lit(1.0))

@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import random
 
+import xxhash
 from pyspark.sql import functions as F
 
-from cyclometrics.llm.syncmer_fingerprints import PAIRS, RUN, anchors, by_letter, fingerprint, likeness, matched_words
+from cyclometrics.llm.syncmer_fingerprints import RUN, as_text, fingerprint, likeness
 
 
 def words(n, seed):
@@ -12,32 +13,47 @@ def words(n, seed):
     return [f"w{rng.randint(0, 5000)}" for _ in range(n)]
 
 
-def test_anchors_are_runs_with_their_smallest_pair_at_an_edge(spark):
-    text = words(300, 1)
-    df = spark.createDataFrame([(" ".join(text),)], "text string")
-    pair = spark.createDataFrame(list(zip(range(299), text, text[1:])), "i int, a string, b string")
-    hashes = [r.h for r in pair.orderBy("i").select(F.xxhash64("a", "b").alias("h")).collect()]
-    runs = [hashes[i : i + PAIRS] for i in range(300 - RUN + 1)]
-    expected = [i for i, run in enumerate(runs) if min(run) in (run[0], run[-1])]
-    found = df.select(anchors(F.col("text")).alias("a")).first().a
-    assert [a.word for a in found] == expected
-    assert len({a.hash for a in found}) == len(expected)
+def hashed(*values):
+    seed = 42
+    for v in values:
+        seed = xxhash.xxh64_intdigest(v.encode() if isinstance(v, str) else v.to_bytes(8, "little"), seed)
+    return seed
 
 
-def test_shared_passages_are_matched_by_position(spark):
-    shared = words(80, 2)
-    a, b = words(30, 3) + shared, words(55, 4) + shared + words(20, 5)
-    df = spark.createDataFrame([(" ".join(a), " ".join(b))], "a string, b string")
-    found = df.select(matched_words(anchors(F.col("a")), anchors(F.col("b"))).alias("m")).first().m
-    assert len(found) > 5 and all(m.b - m.a == 25 and m.a >= 30 for m in found)
+def signed(x):
+    return x - (1 << 64) if x >> 63 else x
+
+
+def plain_anchors(text):
+    """(hash, distance) of the anchors of a text that is given as its words, run by run."""
+    padded, found, before = [""] * (RUN - 1) + text, [], -1
+    for end in range(len(text)):
+        run = padded[end : end + RUN]
+        pairs = [hashed(*p) for p in zip(run, run[1:])]
+        order = [signed(p) for p in pairs]
+        if min(order) in (order[0], order[-1]) or end == len(text) - 1:
+            found.append((hashed(*pairs[::2]) >> 36, end - before))
+            before = end
+    return found
 
 
 def compared(spark, pairs):
-    """Likeness and both fingerprints of each pair of texts, read by letter if one of the two has to be."""
+    """Likeness and both fingerprints of each pair of texts."""
     df = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
-    df = df.withColumn("letters", by_letter(F.col("a")) | by_letter(F.col("b")))
-    df = df.withColumns({"x": anchors(F.col("a"), F.col("letters")), "y": anchors(F.col("b"), F.col("letters"))})
-    return df.select("i", likeness(F.col("x"), F.col("y")).alias("l"), fingerprint(F.col("x")).alias("f"), fingerprint(F.col("y")).alias("g"), F.size("x").alias("n")).orderBy("i").collect()
+    df = df.withColumns({"x": fingerprint(F.col("a")), "y": fingerprint(F.col("b"))})
+    return df.select("i", likeness(F.col("x"), F.col("y")).alias("l"), as_text(F.col("x")).alias("f"), as_text(F.col("y")).alias("g")).orderBy("i").collect()
+
+
+def test_fingerprints_equal_a_run_by_run_version(spark):
+    texts = [words(n, n) for n in (0, 1, 2, 5, 6, 7, 40, 300)] + [["a"] * 30, ["a", "b"] * 20, words(20, 1) * 3]
+    pairs = [(a, b) for a, b in zip(texts, texts[1:] + texts[:1])] + [(texts[7], texts[7][:150] + texts[6])]
+    for (a, b), r in zip(pairs, compared(spark, [(" ".join(a), " \n\t".join(b)) for a, b in pairs])):
+        x, y = plain_anchors(a), plain_anchors(b)
+        assert r.f == "".join(f"{h << 4 | d:08x}" for h, d in x)
+        assert r.g == "".join(f"{h << 4 | d:08x}" for h, d in y)
+        assert sum(d for _, d in x) == len(a)
+        both = set(x) | set(y)
+        assert r.l == (sum(d for _, d in set(x) & set(y)) / sum(d for _, d in both) if both else 1)
 
 
 def test_likeness(spark):
@@ -47,7 +63,12 @@ def test_likeness(spark):
     assert [got[i].l for i in (0, 2, 3, 5, 6)] == [1, 0, 1, 1, 0]
     assert 0.45 < got[1].l < 0.55 and 0 < got[4].l < 1
     assert [r.f == r.g for r in got] == [True, False, False, True, False, True, False]
-    assert len(got[0].f) == 8 * got[0].n and got[0].n > 300
+
+
+def test_shared_passages_are_found_wherever_they_stand(spark):
+    shared = words(80, 2)
+    (got,) = compared(spark, [(" ".join(words(30, 3) + shared), " ".join(words(55, 4) + shared + words(20, 5)))])
+    assert 65 / 185 < got.l < 81 / 185
 
 
 def test_a_small_change_or_common_passage_shows_in_long_texts(spark):
