@@ -20,19 +20,23 @@ from pyspark.sql import functions as F
 from cyclometrics.functions import expressions as X
 from cyclometrics.operators import analytics as A
 from cyclometrics.operators import cleaning as C
+from cyclometrics.operators import communities as CM
 from cyclometrics.operators import fleet_checks as FC
 from cyclometrics.operators import graph as G
 from cyclometrics.operators import kpis as K
 from cyclometrics.operators import modeling as M
 from cyclometrics.operators import neighbours as N
+from cyclometrics.operators import overnight as ON
 from cyclometrics.operators import rankings as R
 from cyclometrics.operators import rebalancing as RB
 from cyclometrics.operators import relocations as RL
+from cyclometrics.operators import repairs as RE
 from cyclometrics.operators import report as RP
 from cyclometrics.operators import routes as RT
 from cyclometrics.operators import sketches as SK
 from cyclometrics.operators import station_days as SD
 from cyclometrics.operators import station_names as SN
+from cyclometrics.operators import trip_versions as TV
 from cyclometrics.plans import jobs as J
 from cyclometrics.plans import merging as MG
 from cyclometrics.plans import requests as RQ
@@ -376,6 +380,18 @@ def unusual_station_days(spark: SparkSession, root: str, weeks: int = 8, factor:
     return SD.unusual_station_days(clean_lines(spark, root), weeks, factor)
 
 
+def station_communities(spark: SparkSession, root: str) -> DataFrame:
+    return CM.station_communities(clean_table(spark, root))
+
+
+def overnight_stock(spark: SparkSession, root: str) -> DataFrame:
+    return ON.overnight_stock(clean_lines(spark, root), TB.stations(spark, root))
+
+
+def new_station_effect(spark: SparkSession, root: str, radius: float = 1.0, days: int = 90) -> DataFrame:
+    return N.new_station_effect(clean_lines(spark, root), TB.stations(spark, root), radius, days)
+
+
 def kpi_cube(spark: SparkSession, root: str) -> DataFrame:
     return A.kpi_cube(clean_table(spark, root), TB.stations(spark, root))
 
@@ -390,6 +406,29 @@ def merge_resent_trips(spark: SparkSession, root: str, as_of_year: int | None =
     return MG.read_merged_trips(spark, wh)
 
 
+def repair_trips(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
+    """Store the clean trips with gaps filled from the station list, and read them."""
+    wh = S.new_work_dir(spark, "warehouse")
+    S.write_repaired_trips(RE.repair_trips(TB.trip_rows(spark, root), TB.stations(spark, root), as_of_year), wh)
+    return S.read_repaired_trips(spark, wh)
+
+
+def corrected_kpis(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
+    """KPI rows with each trip counted once and its station data repaired, beside the published ones.
+
+    The corrected tables lie in a warehouse of their own.
+    """
+    published, corrected = S.new_work_dir(spark, "warehouse"), S.new_work_dir(spark, "corrected")
+    repaired = RE.repair_trips(TB.trip_rows(spark, root), TB.stations(spark, root), as_of_year)
+    once = TV.newest_versions(TV.trip_versions(repaired, TB.trip_files(spark, root)))
+    months = listed_months(spark, root)
+    for trips, wh in ((clean_table(spark, root, as_of_year), published), (once, corrected)):
+        S.write_clean_trips(trips, wh, months)
+        J.kpi_job(spark, wh, months)
+    names = {"text_value": "published_text_value", "number": "published_number"}
+    return _stored_kpis_long(spark, corrected).join(_stored_kpis_long(spark, published).withColumnsRenamed(names), ["year_month", "kpi"])
+
+
 def land_raw_trips(spark: SparkSession, root: str) -> DataFrame:
     """Load all landed lines into a raw table and read it back."""
     wh = S.new_work_dir(spark, "warehouse")

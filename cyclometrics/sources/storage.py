@@ -29,6 +29,7 @@ CLEAN_DIR = "clean"
 REJECTED_DIR = "rejected"
 KPI_DIR = "kpis"
 REPORT_DIR = "report"
+REPAIRED_DIR = "repaired"
 
 REJECTED_SCHEMA = T.StructType(
     [
@@ -38,6 +39,10 @@ REJECTED_SCHEMA = T.StructType(
         T.StructField("year_month", T.StringType()),
     ]
 )
+#: The clean columns with each line's key and whether the station list filled any gap of it.
+REPAIRED_SCHEMA = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()), *CLEAN_SCHEMA.fields, T.StructField("repaired", T.BooleanType())]
+)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -181,6 +186,14 @@ def read_rejected(spark: SparkSession, root: str, months: Iterable[str] | None =
     return read_partitioned(spark, os.path.join(root, REJECTED_DIR), REJECTED_SCHEMA, "year_month", months)
 
 
+def write_repaired_trips(trips: DataFrame, root: str, months: Iterable[str] | None = None) -> list[str]:
+    return write_partitioned(trips.select(*REPAIRED_SCHEMA.fieldNames()), os.path.join(root, REPAIRED_DIR), "year_month", months)
+
+
+def read_repaired_trips(spark: SparkSession, root: str, months: Iterable[str] | None = None) -> DataFrame:
+    return read_partitioned(spark, os.path.join(root, REPAIRED_DIR), REPAIRED_SCHEMA, "year_month", months)
+
+
 def write_monthly_kpis(kpis: DataFrame, root: str, months: Iterable[str] | None = None) -> list[str]:
     """Store KPI rows (77 columns in order) partitioned by the sortable ``month_key``."""
     cols = [f.name for f in STORED_KPI_SCHEMA.fields]
