@@ -6,6 +6,7 @@ children have the largest sum of densities holds the article. The smallest
 density on the way from there up to the body is the threshold for taking in
 other parts of the page, such as further sections of the same article.
 
+If the page marks exactly one article as such, only its elements are compared.
 Elements that name themselves as something else (menus, adverts, forms, reader
 comments and so on, by tag, role, class or id) are left out beforehand.
 """
@@ -52,13 +53,26 @@ CLOSES = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"datalist"}),
 }
-#: Words in a class, id or role that tell what an element is for.
+#: What an element can be for besides the article, as its class, id or role says.
 PURPOSES = set(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice "
-    "disclaimer comment comments disqus reply replies sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead "
+    "ad ads advert adverts advertisement advertising alert sponsor sponsored promo promotion banner cookie cookies consent gdpr notice "
+    "disclaimer comment comments disqus reply replies responses sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead "
     "share sharing social related recommended newsletter subscribe subscription signup login popup modal overlay toolbar pagination "
-    "pager search widget contentinfo complementary dialog alert form".split()
+    "pager search widget contentinfo complementary dialog form".split()
 )
+#: Words after a purpose that do not change it: "comment-list" holds comments, but a "form-factor" is no form.
+HOLDERS = set(
+    "area articles bar block body box button buttons col column container content group icons inner item items left links list outer panel "
+    "placeholder posts right section slot stories thread top bottom unit wrap wrapper".split()
+)
+
+
+def _purpose(name: str) -> str:
+    """What a name like "top-ad-slot-2" is about: its last word that is neither a holder nor has a digit."""
+    words = [w for w in re.split(r"[-_]+", name) if w and not re.search(r"\d", w)]
+    while len(words) > 1 and words[-1] in HOLDERS:
+        words.pop()
+    return words[-1] if words else ""
 
 
 def _ruled_out(tag: str, attributes: str, in_article: bool) -> bool:
@@ -70,8 +84,11 @@ def _ruled_out(tag: str, attributes: str, in_article: bool) -> bool:
         value = "".join(values).lower()
         if name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true":
             return True
-        if name.lower() != "aria-hidden" and any(set(re.split(r"[-_]+", word)) & PURPOSES and not word.startswith(("no-", "has-", "with-")) for word in value.split()):
-            return True
+        if name.lower() != "aria-hidden":
+            stated = {_purpose(word) for word in value.split() if not word.startswith(("no-", "has-", "with-"))} & PURPOSES
+            # A warning inside an article belongs to it.
+            if stated - ({"alert"} if in_article else set()):
+                return True
     return False
 
 
@@ -139,6 +156,17 @@ class Page:
             if self.tags[open_[depth]] in stop:
                 return
 
+    def _articles(self) -> list[int]:
+        """The article elements that lie in no other."""
+        found, i = [], 0
+        while i < len(self.tags):
+            if self.tags[i] == "article":
+                found.append(i)
+                i = self.ends[i]
+            else:
+                i += 1
+        return found
+
     def text(self, chosen: list[int]) -> str:
         inside = [False] * len(self.tags)
         for i in chosen:
@@ -182,17 +210,20 @@ class Page:
         sums = [density(x, min(x, y), 1, 1) if x else 0.0 for x, y in zip(own, links)]
         for i in range(n - 1, 0, -1):
             sums[self.parents[i]] += dense[i]
-        best = max(range(n), key=lambda i: (sums[i], -i))
+        # A page's only article is the place to look, however long the discussion below it.
+        articles = [i for i in self._articles() if chars[i]]
+        first, end = (articles[0], self.ends[articles[0]]) if len(articles) == 1 else (0, n)
+        best = max(range(first, end), key=lambda i: (sums[i], -i))
         path, at = [dense[best]], best
         while self.parents[at] >= 0 and self.tags[self.parents[at]] not in ("body", "html"):
             at = self.parents[at]
             path.append(dense[at])
-        threshold, above, chosen, i = min(path), set(), [], 0
+        threshold, above, chosen, i = min(path), set(), [], first
         at = best
         while at >= 0:
             above.add(at)
             at = self.parents[at]
-        while i < n:
+        while i < end:
             if i == best or i not in above and dense[i] >= threshold:
                 chosen.append(i)
                 i = self.ends[i]

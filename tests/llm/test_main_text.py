@@ -30,6 +30,11 @@ MENU = "<nav><ul><li><a href='/a'>First</a></li><li><a href=/b>Second link</a></
         (page(f"<article><p>{WORDS}</p></article><section id='comments'><p>{WORDS * 5}</p></section>"), WORDS.strip()),
         (page(f"<article><p>{WORDS}</p><form><p>{WORDS}</p></form><aside>{WORDS}</aside></article>"), WORDS.strip()),
         (page(f"<header><p>{WORDS}</p></header><main><header><h1>Title</h1></header><p>{WORDS}</p></main>"), "Title " + WORDS.strip()),
+        (page(f"<article><section class='form-factor'><p>{WORDS}</p></section><section id=social-history><p>{WORDS}</p></section></article>"), (WORDS * 2).strip()),
+        (page(f"<article><p>{WORDS}</p><div class='alert'>Mind the gap.</div><p>{WORDS}</p></article><div role=alert>{WORDS}</div>"), f"{WORDS}Mind the gap. {WORDS.strip()}"),
+        (page(f"<main><article><p>{WORDS}</p></article><section class=responses><article><p>{WORDS * 5}</p></article></section></main>"), WORDS.strip()),
+        (page(f"<main><article><p>{WORDS}</p></article><section class=talk><p>{WORDS * 5}</p></section></main>"), WORDS.strip()),
+        (page(f"<div><p>{WORDS}</p><div class='comment-list'>{WORDS}</div><div id='top-ad-slot-2'>{WORDS}</div></div>"), WORDS.strip()),
         (f"<article><p>{WORDS}</p><footer>&copy; cut off &am", WORDS.strip()),
         (f"<p>{WORDS}</p><!-- no --><p>fo<i>o</i> b<b>ar</b>\n\n x &unknown; &#228;</p", WORDS + "foo bar x &unknown; ä"),
     ],
