@@ -21,6 +21,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -68,6 +69,7 @@ def record(page_id: int | None, url: str | None, payload: bytes | pa.Buffer, sha
     header = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": _name(page_id),
+        "WARC-Date": datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Target-URI": re.sub(r"\s", "%20", url or ""),
         "WARC-Payload-Digest": "sha1:" + digest(sha1),
         "Content-Type": "application/http; msgtype=response",

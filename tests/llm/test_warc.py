@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import re
 import tracemalloc
 
 import pyarrow as pa
@@ -53,6 +54,14 @@ def test_writing_a_long_page_makes_no_copy_of_it(tmp_path):
         assert b"".join(r[5] for r in read_records(stream)) == page
 
 
+def test_records_have_all_mandatory_fields():
+    for refers_to in (None, 7):
+        head = b"".join(record(1, "u", b"x", sha1(b"x"), refers_to)).split(b"\r\n\r\n")[0].decode()
+        fields = dict(line.split(": ", 1) for line in head.split("\r\n")[1:])
+        assert {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"} <= set(fields)
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+
+
 def test_truncated_archive_fails():
     data = b"".join(record(1, "u", b"0123456789", sha1(b"0123456789"), None))
     assert len(list(read_records(io.BytesIO(data)))) == 1
