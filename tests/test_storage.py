@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cyclometrics.operators import cleaning as C
@@ -116,3 +117,21 @@ def test_csv_report_has_header_and_quotes(spark, tmp_path):
     starts = {back["top_start_stations_1_value"], back["top_start_stations_2_value"]}
     assert starts == {'Cedar, "North"', " Dune  "} and back["top_start_stations_3_value"] is None
     assert back["top_end_stations_2_value"] == "Elm "
+
+
+def test_writes_do_not_sort_rows_by_month(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    save = DataFrameWriter.save
+
+    def watched(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return save(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched)
+    before = spark.conf.get(setting)
+    lines = trip_lines(spark, [{"source_file": f"{m}-trips.csv"} for m in range(201601, 201670)] * 2).coalesce(1)
+    S.write_raw_lines(C.with_month_from_file(lines), str(tmp_path))
+    assert seen == [S.MONTHS_AT_ONCE]
+    assert spark.conf.get(setting) == before
+    # More months in one task than it may write at once.
+    assert _rows(S.read_raw_lines(spark, str(tmp_path)).groupBy("year_month").count()) == [(str(m), 2) for m in range(201601, 201670)]
