@@ -191,11 +191,15 @@ def duplicate_trip_report(raw: DataFrame, months: DataFrame) -> DataFrame:
     """Per month: landed lines, distinct trips and extra copies (resent files included).
 
     Two lines are the same trip when all fifteen fields are equal as text,
-    null equal to null. Grouping on the fields pre-aggregates copies in
-    every task, so a line copied many times stays cheap.
+    null equal to null. Lines are grouped by the SHA-256 of their fields, each
+    written with its length, so tasks keep and exchange 32 bytes a trip
+    instead of its texts. Copies are pre-aggregated in every task, so a line
+    copied many times stays cheap.
     """
     df = C.with_month_from_file(raw)
-    per_trip = df.groupBy("year_month", *RAW_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    fields = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in RAW_FIELDS]
+    trip = F.unhex(F.sha2(F.concat(*fields), 256)).alias("trip")
+    per_trip = df.select("year_month", trip).groupBy("year_month", "trip").agg(F.count(F.lit(1)).alias("copies"))
     per_month = per_trip.groupBy("year_month").agg(
         F.sum("copies").cast("long").alias("lines"), F.count(F.lit(1)).alias("distinct_trips")
     )

@@ -236,3 +236,12 @@ def test_station_renames_kinds(spark):
         ("2", "Two"): (2, "201603", "201603", "conflict"),
         ("9", "Nine"): (1, "201601", "201603", "only"),
     }
+
+
+def test_distinct_trips_are_exchanged_without_their_texts(spark, capsys):
+    trips = [{"bikeid": "1", "usertype": "23"}, {"bikeid": "12", "usertype": "3"}, {"bikeid": None}, {"bikeid": ""}, {"bikeid": None}]
+    report = A.duplicate_trip_report(trip_lines(spark, trips), months_frame(spark, ["201601"]))
+    assert [tuple(r) for r in report.collect()] == [("201601", 5, 4, 1)]
+    report.explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("start_station_name" in line for line in exchanges)
