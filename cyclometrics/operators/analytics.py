@@ -238,9 +238,14 @@ def station_uses(clean: DataFrame) -> DataFrame:
 
 
 def station_pairs(clean: DataFrame) -> DataFrame:
-    """Distinct (id, name) pairs used in trips with use count and first and last month."""
-    return station_uses(clean).groupBy("station_id", "station_name").agg(
-        F.count(F.lit(1)).alias("uses"),
+    """Distinct (id, name) pairs used in trips with use count and first and last month.
+
+    Uses are counted by month first: Spark sorts its input to find the least or
+    greatest text, but only hashes it to count, and the counts are few.
+    """
+    monthly = station_uses(clean).groupBy("station_id", "station_name", "year_month").agg(F.count(F.lit(1)).alias("uses"))
+    return monthly.groupBy("station_id", "station_name").agg(
+        F.sum("uses").alias("uses"),
         F.min("year_month").alias("first_month"),
         F.max("year_month").alias("last_month"),
     )

@@ -245,3 +245,11 @@ def test_distinct_trips_are_exchanged_without_their_texts(spark, capsys):
     report.explain()
     exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("start_station_name" in line for line in exchanges)
+
+
+def test_station_pairs_are_counted_without_sorting_trips(spark, capsys):
+    clean = C.clean_trips(_random_lines(spark), 2024)
+    A.station_pairs(clean).explain()
+    plan = capsys.readouterr().out
+    trips_side = plan[plan.rindex("Exchange") :]
+    assert "HashAggregate" in trips_side and "Sort" not in trips_side
