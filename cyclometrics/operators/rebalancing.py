@@ -43,13 +43,15 @@ def plan_night_moves(lines: DataFrame, stations: DataFrame) -> DataFrame:
     surplus and all shortage; no station gives or gets more than its drift.
     Stations that are not listed, or have no finite position, take no part.
     Trips are counted before they are grouped by day, so a day's group is as
-    large as the station list.
+    large as the station list. Days are few bytes but much work, so they are
+    spread over a fixed number of tasks, which Spark doesn't merge by their size.
     """
     drift = bike_movements(lines).groupBy("station_id", F.to_date("at").alias("day")).agg(F.sum("change").alias("drift"))
     finite = [F.abs(c) < float("inf") for c in ("latitude", "longitude")]
     placed = stations.select("station_id", F.col("latitude").cast("double"), F.col("longitude").cast("double")).where(finite[0] & finite[1])
     uneven = drift.where("drift <> 0").join(placed, "station_id")
-    return uneven.groupBy("day").applyInPandas(_day_plan, "day date, from_station_id string, to_station_id string, bikes long")
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return uneven.repartition(tasks, "day").groupBy("day").applyInPandas(_day_plan, "day date, from_station_id string, to_station_id string, bikes long")
 
 
 def station_dock_demand(lines: DataFrame, stations: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cyclometrics.functions.transport import cheapest_moves
 from cyclometrics.operators import cleaning as C
@@ -118,6 +119,13 @@ def test_night_moves(spark):
     assert got == [(dt.date(2016, 1, 4), "b", "a", 2), (dt.date(2016, 1, 4), "c", "d", 1)]
 
 
+def test_days_are_planned_by_several_tasks(spark):
+    rides = [ride("a", "b", day=f"2016-01-{day:02}") for day in range(1, 29)]
+    plan = plan_night_moves(trips(spark, *rides), stations(spark, ("a", 42.0, -71.0, 1), ("b", 42.01, -71.0, 1)))
+    found = plan.select("day", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 28 and len({r.task for r in found}) > 1
+
+
 def test_dock_demand_equals_a_walk_through_the_day(spark):
     rng = random.Random(2)
     rides, walk = [], {}
