@@ -7,6 +7,9 @@ costs one partial row per task, not a hot partition.
 
 from __future__ import annotations
 
+import itertools
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,20 +68,28 @@ def kpi_cube(clean: DataFrame, stations: DataFrame) -> DataFrame:
     A dimension that is summed over is null and its ``all_`` flag true, which
     tells it from trips without a district. Trips are first summed up per bike,
     so the eight combinations are built from those sums and not from the trips.
+    The sums of a bike lie in one task, and each combination is built on its
+    own, so a task never holds more groups than it has sums.
     """
     districts = stations.select(F.col("station_id").alias("start_station_id"), "district")
     per_bike = (
         clean.join(districts, "start_station_id", "left")
         .groupBy("year_month", "district", "user_type", "bike_id")
         .agg(F.count("*").alias("n"), F.sum("trip_duration").alias("s"), F.sum(F.col("station_distance").cast("double")).alias("km"))
+        .repartition("bike_id")
     )
     flags = {"all_months": "year_month", "all_districts": "district", "all_user_types": "user_type"}
-    sums = per_bike.cube("year_month", "district", "user_type").agg(
-        *[(F.grouping(c) == 1).alias(flag) for flag, c in flags.items()],
-        F.sum("n").alias("trips"),
-        F.countDistinct("bike_id").alias("bikes"),
-        (F.sum("s") / F.sum("n") / F.lit(60.0)).alias("m"),
-        (F.sum("km") / F.sum("n")).alias("d"),
+    totals = [F.sum(c).alias(c) for c in ("n", "s", "km")]
+
+    def combination(kept: tuple[str, ...]) -> DataFrame:
+        bikes = per_bike.groupBy(*kept, "bike_id").agg(*totals)
+        groups = bikes.groupBy(*kept).agg(*totals, F.count("bike_id").alias("bikes")).where("n > 0")
+        dimensions = [(F.col(c) if c in kept else F.lit(None).cast("string")).alias(c) for c in flags.values()]
+        return groups.select(*dimensions, *[F.lit(c not in kept).alias(flag) for flag, c in flags.items()], "n", "s", "km", "bikes")
+
+    kept = [c for size in range(4) for c in itertools.combinations(flags.values(), size)]
+    sums = reduce(DataFrame.unionAll, map(combination, kept)).select(
+        "*", F.col("n").alias("trips"), (F.col("s") / F.col("n") / F.lit(60.0)).alias("m"), (F.col("km") / F.col("n")).alias("d")
     )
     rounded = X.with_round2(sums, {"avg_trip_duration": F.col("m"), "avg_trip_distance": F.col("d")})
     return rounded.select("year_month", "district", "user_type", *flags, "trips", "bikes", "avg_trip_duration", "avg_trip_distance")

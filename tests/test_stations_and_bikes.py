@@ -226,7 +226,9 @@ def test_closures_stand_out_and_weekends_do_not(spark):
 def test_cube_tells_subtotals_from_missing_districts(spark):
     places = spark.createDataFrame([("1", "North"), ("2", None)], "station_id string, district string")
     rides = [ride("1", "1", bikeid="7"), ride("2", "1", bikeid="7", usertype=""), ride("9", "1", bikeid="8", tripduration="1200")]
-    cube = {tuple(r)[:6]: tuple(r)[6:9] for r in kpi_cube(C.project_clean(trips(spark, *rides)), places).collect()}
+    sums = kpi_cube(C.project_clean(trips(spark, *rides)), places)
+    assert "Expand" not in sums._jdf.queryExecution().optimizedPlan().toString(), "all combinations are held at once"
+    cube = {tuple(r)[:6]: tuple(r)[6:9] for r in sums.collect()}
     assert len(cube) == 2 * (1 + 2 + 2 + 3)
     assert cube[None, None, None, True, True, True] == (3, 2, 13.33)
     assert cube["201601", None, None, False, False, True] == (2, 2, 15.0)
