@@ -45,6 +45,14 @@ def test_stock_equals_a_count_of_every_bike(spark):
         assert {tuple(r) for r in got} == counted(trips, docks)
 
 
+def test_repaired_values_are_worked_out_once(spark):
+    """Each coordinate is parsed for the repair and for the distance, not again in every condition of cleaning."""
+    stations = spark.createDataFrame([("1", "A", 44.9, -93.2, 10)], STATIONS)
+    repaired = repair_trips(trip_lines(spark, [{}]), stations, 2024)
+    plan = repaired._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") < 30
+
+
 def test_repairs(spark):
     stations = spark.createDataFrame([("1", "Alder", 42.0, -71.0, 5), ("2", "Birch", 42.01, -71.0, None), ("3", "Cedar", float("nan"), -71.0, 5)], STATIONS)
     lines = [
